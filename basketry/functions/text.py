@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 # Characters removed from both ends of a line: U+0000 to U+0020 inclusive.
 _EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-# One or more signed decimal tokens separated by exactly one space.
-_TOKEN_LINE = r"^[+-]?[0-9]+( [+-]?[0-9]+)*$"
+# One token: an optional sign followed by ASCII digits.  Tokens are checked one
+# by one after splitting at single spaces (a doubled space leaves an empty
+# token), so even a line of tens of thousands of tokens needs no deep regex.
+_TOKEN = r"^[+-]?[0-9]+$"
 
 
 def strip_controls(line: Column) -> Column:
@@ -34,10 +36,10 @@ def token_count(line: Column) -> Column:
 
 
 def parse_int_tokens(stripped: Column) -> Column:
-    """Tokens of a stripped line as INTs; a token that is not an INT gives NULL."""
-    return F.transform(_tokens(stripped), lambda t: t.try_cast("int"))
+    """Tokens of a stripped line as INTs; a token that is not a 32-bit integer gives NULL."""
+    return F.transform(_tokens(stripped), lambda t: F.when(t.rlike(_TOKEN), t.try_cast("int")))
 
 
-def well_formed(stripped: Column, parsed: Column) -> Column:
-    """True when the stripped line has the token syntax and every token fits INT."""
-    return stripped.rlike(_TOKEN_LINE) & F.forall(parsed, lambda x: x.isNotNull())
+def well_formed(parsed: Column) -> Column:
+    """True when every token of the parsed line is a 32-bit integer."""
+    return F.forall(parsed, lambda x: x.isNotNull())

@@ -22,7 +22,7 @@ def _classified(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return (
         lines.withColumn("_stripped", stripped)
         .withColumn("_parsed", parse_int_tokens(F.col("_stripped")))
-        .withColumn("_ok", well_formed(F.col("_stripped"), F.col("_parsed")))
+        .withColumn("_ok", well_formed(F.col("_parsed")))
     )
 
 
