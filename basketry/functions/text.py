@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 # Characters removed from both ends of a line: U+0000 to U+0020 inclusive.
 _EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-# One token: an optional sign followed by ASCII digits.  Tokens are checked one
-# by one after splitting at single spaces (a doubled space leaves an empty
-# token), so even a line of tens of thousands of tokens needs no deep regex.
-_TOKEN = r"^[+-]?[0-9]+$"
+# Characters a well-formed stripped line may hold: ASCII digits, signs, spaces.
+_LINE_CHARS = r"^[0-9 +-]+$"
 
 
 def strip_controls(line: Column) -> Column:
@@ -36,10 +34,14 @@ def token_count(line: Column) -> Column:
 
 
 def parse_int_tokens(stripped: Column) -> Column:
-    """Tokens of a stripped line as INTs; a token that is not a 32-bit integer gives NULL."""
-    return F.transform(_tokens(stripped), lambda t: F.when(t.rlike(_TOKEN), t.try_cast("int")))
+    """Tokens of a stripped line as INTs, element-wise; a token that is not a
+    32-bit integer (empty between doubled spaces, ``1.0``, ``2147483648``, ...)
+    gives NULL.  One vectorized array cast, no per-token lambda."""
+    return _tokens(stripped).try_cast("array<int>")
 
 
-def well_formed(parsed: Column) -> Column:
-    """True when every token of the parsed line is a 32-bit integer."""
-    return F.forall(parsed, lambda x: x.isNotNull())
+def well_formed(stripped: Column, parsed: Column) -> Column:
+    """True when the line holds only digits, signs and single spaces and every
+    token parsed.  The character check rejects tabs and other characters the
+    integer cast would trim or skip."""
+    return stripped.rlike(_LINE_CHARS) & (F.size(F.array_compact(parsed)) == F.size(parsed))

@@ -27,9 +27,10 @@ The miner is level-wise and runs entirely as DataFrame jobs:
    by each tail item inside the row (no join), merges identical
    ``(prefix, tail)`` rows, sums weights per new prefix and keeps the frequent
    ones; a semi-join against the new level (broadcast when small) keeps only
-   rows whose prefix is frequent.  Each level is checkpointed to the shared
-   checkpoint folder, so lineage stays short and a lost executor costs at
-   most one level.
+   rows whose prefix is frequent.  Each level is persisted and counted in one
+   job; every few levels, and for the final result, a reliable checkpoint in
+   the shared checkpoint folder cuts the lineage, so a lost executor costs at
+   most a few levels.
 
 All grouping is on itemset keys with partial aggregation, so no group is
 ever gathered into one task, and nothing but scalar counts reaches the
@@ -40,13 +41,20 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.ordering import dense_position
-from basketry.session import BROADCAST_ROW_LIMIT, cut_lineage, maybe_broadcast
+from basketry.session import (
+    BROADCAST_ROW_LIMIT,
+    CHECKPOINT_EVERY,
+    cut_lineage,
+    materialize,
+    maybe_broadcast,
+)
 
 
 def check_fraction(name: str, value: float) -> float:
@@ -120,7 +128,7 @@ def _reduce_baskets(baskets: DataFrame, singles: DataFrame, n_singles: int) -> D
         "_bid", F.explode("items").alias("item")
     )
     kept = exploded.join(maybe_broadcast(singles.select("item"), n_singles), "item")
-    per_basket = kept.groupBy("_bid").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    per_basket = kept.groupBy("_bid").agg(F.sort_array(F.collect_list("item")).alias("items"))
     return per_basket.groupBy("items").agg(F.count(F.lit(1)).alias("w"))
 
 
@@ -163,32 +171,44 @@ def mine(
     check_fraction("min_support", min_support)
     if max_len is not None and max_len < 1:
         raise ValueError("max_len must be positive")
-    spark = baskets.sparkSession
-    data = _non_null(baskets, items)
-    n = data.count()
+    data = _non_null(baskets, items).persist(StorageLevel.MEMORY_AND_DISK)
+    item_type = data.schema["items"].dataType.elementType
+
+    # One pass gives every item's basket count and, from one sentinel NULL
+    # entry per basket, the number of baskets N.
+    with_sentinel = F.concat(F.col("items"), F.array(F.lit(None).cast(item_type)))
+    counts = cut_lineage(
+        data.select(F.explode(with_sentinel).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
+    )
+    n_row = counts.where(F.col("item").isNull()).first()
+    n = int(n_row["freq"]) if n_row else 0
     min_count = min_count_for(min_support, n)
     threshold = max(min_count, 1)
 
-    singles = cut_lineage(frequent_items(data, threshold))
+    singles = counts.where(F.col("item").isNotNull() & (F.col("freq") >= F.lit(threshold)))
     n_singles = singles.count()
     levels = [singles.select(F.array("item").alias("items"), "freq")]
 
+    cached, previous = [], None
     if n_singles > 0 and (max_len is None or max_len > 1):
-        reduced = _reduce_baskets(data, singles, n_singles)
+        reduced = cut_lineage(_reduce_baskets(data, singles, n_singles))
         projected = _first_level(reduced)
         k = 1
         while max_len is None or k < max_len:
             k += 1
-            merged = cut_lineage(
-                _extend(projected).groupBy("prefix", "tail").agg(F.sum("w").alias("w"))
-            )
-            level = (
-                merged.groupBy("prefix")
-                .agg(F.sum("w").alias("freq"))
-                .where(F.col("freq") >= F.lit(threshold))
-                .persist(StorageLevel.MEMORY_AND_DISK)
+            merged = _extend(projected).groupBy("prefix", "tail").agg(F.sum("w").alias("w"))
+            if k % CHECKPOINT_EVERY == 0:
+                merged = cut_lineage(merged)
+            else:
+                merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+            level, n_level = materialize(
+                merged.groupBy("prefix").agg(F.sum("w").alias("freq")).where(F.col("freq") >= F.lit(threshold))
             )
-            n_level = level.count()
+            cached.append(level)
+            # The level before is no longer read once this one is in memory.
+            if previous is not None:
+                previous.unpersist()
+            previous = merged
             if n_level == 0:
                 break
             levels.append(level.select(F.col("prefix").alias("items"), "freq"))
@@ -196,10 +216,11 @@ def mine(
                 maybe_broadcast(level.select("prefix"), n_level, broadcast_limit), "prefix", "left_semi"
             )
 
-    itemsets = levels[0]
-    for level in levels[1:]:
-        itemsets = itemsets.unionByName(level)
-    itemsets = itemsets.select(F.col("items"), F.col("freq").cast("bigint").alias("freq"))
+    itemsets = reduce(DataFrame.unionByName, levels)
+    itemsets = cut_lineage(itemsets.select(F.col("items"), F.col("freq").cast("bigint").alias("freq")))
+    for frame in cached + ([previous] if previous is not None else []):
+        frame.unpersist()
+    data.unpersist()
     return MiningResult(itemsets, singles, n, float(min_support), min_count)
 
 
@@ -223,7 +244,7 @@ def fpgrowth_itemsets(
     if num_partitions:
         fp = fp.setNumPartitions(int(num_partitions))
     model = fp.fit(_non_null(baskets, items))
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
+    return model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint"))
 
 
 def prune_baskets(baskets: DataFrame, ranks: DataFrame, id_col: str, items: str = "items") -> DataFrame:
@@ -235,7 +256,7 @@ def prune_baskets(baskets: DataFrame, ranks: DataFrame, id_col: str, items: str
     exploded = baskets.select(id_col, F.explode(items).alias("item"))
     ranked = exploded.join(maybe_broadcast(ranks.select("item", "rank"), n_ranks), "item")
     kept = ranked.groupBy(id_col).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "item"))), lambda s: s["item"]).alias("items")
+        F.transform(F.sort_array(F.collect_list(F.struct("rank", "item"))), lambda s: s["item"]).alias("items")
     )
     empty = F.array().cast(baskets.schema[items].dataType)
     return (

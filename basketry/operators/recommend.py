@@ -1,4 +1,4 @@
-"""Rule matching and top-1 recommendation: a containment join done as an equi-join.
+"""Rule matching and top-1 recommendation without a users x rules product.
 
 A rule ``X => y`` applies to a user who holds every item of ``X`` and lacks
 ``y``.  The user's recommendation is the consequent of the applicable rule
@@ -6,28 +6,54 @@ with the highest confidence; among equal confidences the consequent whose
 text (decimal text for numbers) is smallest wins, so 10 beats 2 and 9.
 Antecedent length plays no part.  Users with no applicable rule get NULL.
 
-Plan (no users x rules product):
-
-1. The *rule vocabulary* (every item of every rule) is small: each rule item
-   is a frequent item.  Users are cut to the items they hold from it, so the
-   arrays carried through the join stay short.
-2. Every rule is keyed on one *anchor*: the antecedent item held by the
-   fewest users, which makes the join output as small as possible.
-3. Users' held items are equi-joined to the anchors (the rules side is
-   broadcast when its checked row count is small; otherwise a shuffle join
-   whose hot keys adaptive execution splits), then the full containment
-   predicate runs as built-in array functions.
-4. ``min_by`` over ``(-confidence, consequent text)`` per user picks the
-   winner with partial aggregation, and a left join keeps every user.
+Plan:
+
+1. Users are cut to the *rule vocabulary* (every item of every rule; each is
+   a frequent item, so the table is small and broadcast after a size check).
+2. The antecedents form a prefix tree: every sorted antecedent contributes
+   its prefixes.  Level ``k`` holds ``(user, prefix, tail)`` rows for the
+   ``k``-item prefixes the user holds, ``tail`` being the user's items after
+   the prefix.  Level ``k+1`` extends each prefix by each tail item inside
+   the row and keeps the rows whose prefix is in the tree (a broadcast
+   semi-join).  So a user only ever meets the antecedents they hold; no
+   candidate pair is generated only to be thrown away.  Levels are persisted,
+   with a reliable checkpoint every few levels and for the matched rows.
+3. Rows whose prefix is a whole antecedent are matches.  For the top-1 the
+   rules of one antecedent come as a list ordered best first, and the first
+   whose consequent the user lacks is that antecedent's candidate; ``min``
+   over ``(-confidence, consequent text)`` per user then picks the winner
+   with partial aggregation, and a left join keeps every user.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from basketry.session import BROADCAST_ROW_LIMIT, cut_lineage, maybe_broadcast
+from basketry.session import BROADCAST_ROW_LIMIT, CHECKPOINT_EVERY, cut_lineage, materialize, maybe_broadcast
+
+
+def _split_at_each(arr: str):
+    """``(prefix, tail)`` structs: each item of the array with the items after it."""
+    return F.transform(
+        F.sequence(F.lit(1), F.size(arr)),
+        lambda i: F.struct(
+            F.array(F.element_at(arr, i)).alias("prefix"), F.slice(arr, i + 1, F.size(arr) - i).alias("tail")
+        ),
+    )
+
+
+def _extend_prefix():
+    return F.transform(
+        F.sequence(F.lit(1), F.size("tail")),
+        lambda i: F.struct(
+            F.concat("prefix", F.array(F.element_at("tail", i))).alias("prefix"),
+            F.slice("tail", i + 1, F.size("tail") - i).alias("tail"),
+        ),
+    )
 
 
 class RuleIndex:
@@ -37,44 +63,82 @@ class RuleIndex:
                  broadcast_limit: int = BROADCAST_ROW_LIMIT):
         self.user_id = user_id
         self.item_type = rules.schema["consequent"].dataType
-        rule_items = rules.select(F.explode("antecedent").alias("item")).unionByName(
-            rules.select(F.col("consequent").alias("item"))
+        self.broadcast_limit = broadcast_limit
+        self.rules = cut_lineage(
+            rules.select("antecedent", "consequent", "confidence").where(F.size("antecedent") > 0)
+        )
+        stats = self.rules.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("antecedent")).alias("k")).first()
+        self.n_rules, self.max_len = int(stats["n"]), int(stats["k"] or 0)
+        # Small tables derived from the checkpointed rules are only persisted.
+
+        rule_items = self.rules.select(F.explode("antecedent").alias("item")).unionByName(
+            self.rules.select(F.col("consequent").alias("item"))
         ).distinct()
         n_vocab = rule_items.count()
         held = users.select(user_id, F.explode(items).alias("item")).join(
             maybe_broadcast(rule_items, n_vocab, broadcast_limit), "item"
         )
         # Users cut to the rule items they hold; users holding none cannot match.
-        self.held = held.groupBy(user_id).agg(F.array_sort(F.collect_set("item")).alias("_held"))
-        holders = held.groupBy("item").agg(F.count(F.lit(1)).alias("_holders"))
-        anchored = (
-            rules.select("antecedent", "consequent", "confidence", F.explode("antecedent").alias("item"))
-            .join(maybe_broadcast(holders, n_vocab, broadcast_limit), "item")
-            .groupBy("antecedent", "consequent", "confidence")
-            .agg(F.min_by("item", F.struct("_holders", "item")).alias("_anchor"))
+        self.held = held.groupBy(user_id).agg(F.sort_array(F.collect_set("item")).alias("_held"))
+
+        prefixes = self.rules.select(
+            F.explode(F.transform(F.sequence(F.lit(1), F.size("antecedent")), lambda i: F.slice("antecedent", 1, i))).alias(
+                "prefix"
+            )
+        ).distinct()
+        self.prefixes, self.n_prefixes = materialize(prefixes)
+        order = F.struct(
+            (-F.col("confidence")).alias("c"), F.col("consequent").cast("string").alias("t"), "consequent", "confidence"
+        )
+        self.ranked, self.n_antecedents = materialize(
+            self.rules.groupBy("antecedent").agg(F.sort_array(F.collect_list(order)).alias("_ranked"))
         )
-        self.anchored = cut_lineage(anchored)
-        self.n_rules = self.anchored.count()
-        self.broadcast_limit = broadcast_limit
+
+    def _levels(self, held: DataFrame) -> DataFrame:
+        """``user_id, _held, prefix`` for every antecedent prefix each user holds."""
+        tree = maybe_broadcast(self.prefixes, self.n_prefixes, self.broadcast_limit)
+        rows = held.select(self.user_id, "_held", F.inline(_split_at_each("_held")))
+        rows, n_rows = materialize(rows.join(tree, "prefix", "left_semi"))
+        found = [rows]
+        for depth in range(2, self.max_len + 1):
+            if n_rows == 0:
+                break
+            grown = rows.where(F.size("tail") > 0).select(self.user_id, "_held", F.inline(_extend_prefix()))
+            grown = grown.join(tree, "prefix", "left_semi")
+            if depth % CHECKPOINT_EVERY == 0:
+                grown = cut_lineage(grown)
+            rows, n_rows = materialize(grown)
+            found.append(rows)
+        matched = cut_lineage(reduce(DataFrame.unionByName, found).select(self.user_id, "_held", "prefix"))
+        for frame in found:
+            frame.unpersist()
+        return matched
 
     def pairs(self, held: DataFrame | None = None) -> DataFrame:
         """``user_id, antecedent, consequent, confidence`` for every applicable pair."""
         held = self.held if held is None else held
-        rules = maybe_broadcast(self.anchored, self.n_rules, self.broadcast_limit)
+        rules = maybe_broadcast(self.rules, self.n_rules, self.broadcast_limit)
+        found = self._levels(held)
         return (
-            held.select(self.user_id, "_held", F.explode("_held").alias("_anchor"))
-            .join(rules, "_anchor")
-            .where(
-                F.forall("antecedent", lambda x: F.array_contains(F.col("_held"), x))
-                & ~F.array_contains(F.col("_held"), F.col("consequent"))
-            )
+            found.join(rules, found.prefix == rules.antecedent)
+            .where(~F.array_contains(F.col("_held"), F.col("consequent")))
             .select(self.user_id, "antecedent", "consequent", "confidence")
         )
 
     def best(self, held: DataFrame | None = None) -> DataFrame:
         """``user_id, item``: the winning consequent per user with at least one applicable rule."""
-        order = F.struct((-F.col("confidence")).alias("c"), F.col("consequent").cast("string").alias("t"))
-        return self.pairs(held).groupBy(self.user_id).agg(F.min_by("consequent", order).alias("item"))
+        held = self.held if held is None else held
+        ranked = maybe_broadcast(self.ranked, self.n_antecedents, self.broadcast_limit)
+        found = self._levels(held)
+        first_allowed = F.try_element_at(
+            F.filter("_ranked", lambda r: ~F.array_contains(F.col("_held"), r["consequent"])), F.lit(1)
+        )
+        candidates = (
+            found.join(ranked, found.prefix == ranked.antecedent)
+            .select(self.user_id, first_allowed.alias("_best"))
+            .where(F.col("_best").isNotNull())
+        )
+        return candidates.groupBy(self.user_id).agg(F.min("_best")["consequent"].alias("item"))
 
 
 def match_rules(users: DataFrame, rules: DataFrame, user_id: str, items: str = "items") -> DataFrame:
@@ -93,7 +157,7 @@ def recommend(users: DataFrame, rules: DataFrame, user_id: str, items: str = "it
 def applicable_consequents(users: DataFrame, rules: DataFrame, user_id: str, items: str = "items") -> DataFrame:
     """``user_id, items``: distinct consequents of all applicable rules, ascending (empty if none)."""
     index = RuleIndex(users, rules, user_id, items)
-    found = index.pairs().groupBy(user_id).agg(F.array_sort(F.collect_set("consequent")).alias("_c"))
+    found = index.pairs().groupBy(user_id).agg(F.sort_array(F.collect_set("consequent")).alias("_c"))
     empty = F.array().cast(ArrayType(index.item_type))
     return users.select(user_id).join(found, user_id, "left").select(
         user_id, F.coalesce(F.col("_c"), empty).alias("items")
@@ -129,7 +193,7 @@ def rule_closure(users: DataFrame, rules: DataFrame, user_id: str, items: str =
         steps = chosen if steps is None else cut_lineage(steps.unionByName(chosen))
         active = cut_lineage(
             active.join(chosen, user_id).select(
-                user_id, F.array_sort(F.concat("_held", F.array("item"))).alias("_held")
+                user_id, F.sort_array(F.concat("_held", F.array("item"))).alias("_held")
             )
         )
         rnd += 1
@@ -138,7 +202,7 @@ def rule_closure(users: DataFrame, rules: DataFrame, user_id: str, items: str =
         added = users.select(user_id, empty.alias("added"))
     else:
         per_user = steps.groupBy(user_id).agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("_round", "item"))), lambda s: s["item"]).alias("_a")
+            F.transform(F.sort_array(F.collect_list(F.struct("_round", "item"))), lambda s: s["item"]).alias("_a")
         )
         added = users.select(user_id).join(per_user, user_id, "left").select(
             user_id, F.coalesce(F.col("_a"), empty).alias("added")

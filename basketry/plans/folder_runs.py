@@ -438,6 +438,8 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _recommend_from(baskets: DataFrame, id_col: str, min_support: float, min_confidence: float) -> DataFrame:
+    # The baskets feed both the miner and the matcher: build them once.
+    baskets = cut_lineage(baskets)
     result = mine(baskets, min_support)
     rules = association_rules(result.itemsets, min_confidence)
     return recommend(baskets, rules, id_col).select(F.col(id_col).cast("bigint").alias("user_id"), "item")

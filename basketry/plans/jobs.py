@@ -23,7 +23,7 @@ from basketry.operators.mining import MiningResult, mine, report_order
 from basketry.operators.ordering import dense_position
 from basketry.operators.recommend import recommend
 from basketry.operators.rules import association_rules, validate_rules
-from basketry.session import cut_lineage
+from basketry.session import cut_lineage, spread
 from basketry.sources.lines import read_baskets, read_users, validate_baskets, validate_users
 from basketry.sources.store import load_rules, save_quarantine, save_rules
 from basketry.sources.textfiles import read_ordered_lines, write_ordered_lines
@@ -38,12 +38,12 @@ USER_LINES_SCHEMA = "user_no BIGINT, file_name STRING, line_no BIGINT, line STRI
 
 def read_basket_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw basket lines read with their fixed schema (nothing inferred)."""
-    return spark.read.schema(BASKET_LINES_SCHEMA).parquet(path)
+    return spread(spark.read.schema(BASKET_LINES_SCHEMA).parquet(path))
 
 
 def read_user_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw user lines read with their fixed schema (nothing inferred)."""
-    return spark.read.schema(USER_LINES_SCHEMA).parquet(path)
+    return spread(spark.read.schema(USER_LINES_SCHEMA).parquet(path))
 
 
 def report_lines(result: MiningResult) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,34 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recomputes work since the last round, and plans stay short.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: writing a reliable checkpoint would otherwise run the
+    # plan a second time.  Once written, reads come from the checkpoint files.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpointed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return checkpointed
+
+
+# Iterative jobs persist each round and write a reliable checkpoint every
+# this many rounds (and at the end), so a lost executor recomputes at most
+# this many rounds.
+CHECKPOINT_EVERY = 3
+
+
+def materialize(df: DataFrame) -> tuple[DataFrame, int]:
+    """Persist ``df`` (memory, spilling to disk) and count it in one job."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.count()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer
+    partitions than that (a single small file read as one task).  Inputs of
+    many files already have enough partitions and are left untouched."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def maybe_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -56,5 +84,5 @@ def maybe_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<folder>/<name>.parquet``, spread over the cores."""
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))

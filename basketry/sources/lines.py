@@ -22,7 +22,7 @@ def _classified(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return (
         lines.withColumn("_stripped", stripped)
         .withColumn("_parsed", parse_int_tokens(F.col("_stripped")))
-        .withColumn("_ok", well_formed(F.col("_parsed")))
+        .withColumn("_ok", well_formed(F.col("_stripped"), F.col("_parsed")))
     )
 
 
@@ -65,7 +65,7 @@ def read_users(lines: DataFrame, id_col: str = "user_no", line_col: str = "line"
 
     Repeated integers collapse silently; identical lines stay separate users.
     """
-    items = F.array_sort(F.array_distinct("_parsed"))
+    items = F.sort_array(F.array_distinct("_parsed"))
     return (
         _classified(lines, line_col)
         .where(F.col("_ok"))

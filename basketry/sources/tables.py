@@ -18,7 +18,7 @@ _WORD = r"[a-z]+"
 
 
 def _sets(pairs: DataFrame, id_col: str, item_col: str) -> DataFrame:
-    return pairs.groupBy(id_col).agg(F.array_sort(F.collect_set(item_col)).alias("items"))
+    return pairs.groupBy(id_col).agg(F.sort_array(F.collect_set(item_col)).alias("items"))
 
 
 def brand_number(brand_col: str = "p_brand"):
@@ -67,7 +67,7 @@ def document_word_baskets(documents: DataFrame) -> DataFrame:
     return (
         per_row.where(F.size("w") > 0)
         .groupBy("doc_id")
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("w")))).alias("items"))
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("w")))).alias("items"))
     )
 
 
