@@ -57,11 +57,9 @@ def _extend_prefix():
 
 
 class RuleIndex:
-    """Rules prepared for matching against one user table."""
+    """Rules prepared once for matching against any number of user tables."""
 
-    def __init__(self, users: DataFrame, rules: DataFrame, user_id: str, items: str = "items",
-                 broadcast_limit: int = BROADCAST_ROW_LIMIT):
-        self.user_id = user_id
+    def __init__(self, rules: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT):
         self.item_type = rules.schema["consequent"].dataType
         self.broadcast_limit = broadcast_limit
         self.rules = cut_lineage(
@@ -70,17 +68,10 @@ class RuleIndex:
         stats = self.rules.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("antecedent")).alias("k")).first()
         self.n_rules, self.max_len = int(stats["n"]), int(stats["k"] or 0)
         # Small tables derived from the checkpointed rules are only persisted.
-
-        rule_items = self.rules.select(F.explode("antecedent").alias("item")).unionByName(
+        vocabulary = self.rules.select(F.explode("antecedent").alias("item")).unionByName(
             self.rules.select(F.col("consequent").alias("item"))
         ).distinct()
-        n_vocab = rule_items.count()
-        held = users.select(user_id, F.explode(items).alias("item")).join(
-            maybe_broadcast(rule_items, n_vocab, broadcast_limit), "item"
-        )
-        # Users cut to the rule items they hold; users holding none cannot match.
-        self.held = held.groupBy(user_id).agg(F.sort_array(F.collect_set("item")).alias("_held"))
-
+        self.vocabulary, self.n_vocabulary = materialize(vocabulary)
         prefixes = self.rules.select(
             F.explode(F.transform(F.sequence(F.lit(1), F.size("antecedent")), lambda i: F.slice("antecedent", 1, i))).alias(
                 "prefix"
@@ -94,70 +85,81 @@ class RuleIndex:
             self.rules.groupBy("antecedent").agg(F.sort_array(F.collect_list(order)).alias("_ranked"))
         )
 
-    def _levels(self, held: DataFrame) -> DataFrame:
+    def held(self, users: DataFrame, user_id: str, items: str = "items") -> DataFrame:
+        """``user_id, _held``: each user's items that occur in some rule (users with none drop out)."""
+        held = users.select(user_id, F.explode(items).alias("item")).join(
+            maybe_broadcast(self.vocabulary, self.n_vocabulary, self.broadcast_limit), "item"
+        )
+        return held.groupBy(user_id).agg(F.sort_array(F.collect_set("item")).alias("_held"))
+
+    def _levels(self, held: DataFrame, user_id: str) -> DataFrame:
         """``user_id, _held, prefix`` for every antecedent prefix each user holds."""
         tree = maybe_broadcast(self.prefixes, self.n_prefixes, self.broadcast_limit)
-        rows = held.select(self.user_id, "_held", F.inline(_split_at_each("_held")))
+        rows = held.select(user_id, "_held", F.inline(_split_at_each("_held")))
         rows, n_rows = materialize(rows.join(tree, "prefix", "left_semi"))
         found = [rows]
         for depth in range(2, self.max_len + 1):
             if n_rows == 0:
                 break
-            grown = rows.where(F.size("tail") > 0).select(self.user_id, "_held", F.inline(_extend_prefix()))
+            grown = rows.where(F.size("tail") > 0).select(user_id, "_held", F.inline(_extend_prefix()))
             grown = grown.join(tree, "prefix", "left_semi")
             if depth % CHECKPOINT_EVERY == 0:
                 grown = cut_lineage(grown)
             rows, n_rows = materialize(grown)
             found.append(rows)
-        matched = cut_lineage(reduce(DataFrame.unionByName, found).select(self.user_id, "_held", "prefix"))
+        matched = cut_lineage(reduce(DataFrame.unionByName, found).select(user_id, "_held", "prefix"))
         for frame in found:
             frame.unpersist()
         return matched
 
-    def pairs(self, held: DataFrame | None = None) -> DataFrame:
+    def pairs_of_held(self, held: DataFrame, user_id: str) -> DataFrame:
         """``user_id, antecedent, consequent, confidence`` for every applicable pair."""
-        held = self.held if held is None else held
         rules = maybe_broadcast(self.rules, self.n_rules, self.broadcast_limit)
-        found = self._levels(held)
+        found = self._levels(held, user_id)
         return (
             found.join(rules, found.prefix == rules.antecedent)
             .where(~F.array_contains(F.col("_held"), F.col("consequent")))
-            .select(self.user_id, "antecedent", "consequent", "confidence")
+            .select(user_id, "antecedent", "consequent", "confidence")
         )
 
-    def best(self, held: DataFrame | None = None) -> DataFrame:
+    def best_of_held(self, held: DataFrame, user_id: str) -> DataFrame:
         """``user_id, item``: the winning consequent per user with at least one applicable rule."""
-        held = self.held if held is None else held
         ranked = maybe_broadcast(self.ranked, self.n_antecedents, self.broadcast_limit)
-        found = self._levels(held)
+        found = self._levels(held, user_id)
         first_allowed = F.try_element_at(
             F.filter("_ranked", lambda r: ~F.array_contains(F.col("_held"), r["consequent"])), F.lit(1)
         )
         candidates = (
             found.join(ranked, found.prefix == ranked.antecedent)
-            .select(self.user_id, first_allowed.alias("_best"))
+            .select(user_id, first_allowed.alias("_best"))
             .where(F.col("_best").isNotNull())
         )
-        return candidates.groupBy(self.user_id).agg(F.min("_best")["consequent"].alias("item"))
+        return candidates.groupBy(user_id).agg(F.min("_best")["consequent"].alias("item"))
+
+    def recommend(self, users: DataFrame, user_id: str, items: str = "items") -> DataFrame:
+        """``user_id, item`` for every user; ``item`` NULL when no rule applies."""
+        if self.n_rules == 0:
+            return users.select(user_id, F.lit(None).cast(self.item_type).alias("item"))
+        best = self.best_of_held(self.held(users, user_id, items), user_id)
+        return users.select(user_id).join(best, user_id, "left")
 
 
 def match_rules(users: DataFrame, rules: DataFrame, user_id: str, items: str = "items") -> DataFrame:
     """Every (user, rule) pair where the user holds the antecedent and lacks the consequent."""
-    return RuleIndex(users, rules, user_id, items).pairs()
+    index = RuleIndex(rules)
+    return index.pairs_of_held(index.held(users, user_id, items), user_id)
 
 
 def recommend(users: DataFrame, rules: DataFrame, user_id: str, items: str = "items") -> DataFrame:
     """``user_id, item``: one row per user, ``item`` NULL when no rule applies."""
-    index = RuleIndex(users, rules, user_id, items)
-    if index.n_rules == 0:
-        return users.select(user_id, F.lit(None).cast(index.item_type).alias("item"))
-    return users.select(user_id).join(index.best(), user_id, "left")
+    return RuleIndex(rules).recommend(users, user_id, items)
 
 
 def applicable_consequents(users: DataFrame, rules: DataFrame, user_id: str, items: str = "items") -> DataFrame:
     """``user_id, items``: distinct consequents of all applicable rules, ascending (empty if none)."""
-    index = RuleIndex(users, rules, user_id, items)
-    found = index.pairs().groupBy(user_id).agg(F.sort_array(F.collect_set("consequent")).alias("_c"))
+    index = RuleIndex(rules)
+    pairs = index.pairs_of_held(index.held(users, user_id, items), user_id)
+    found = pairs.groupBy(user_id).agg(F.sort_array(F.collect_set("consequent")).alias("_c"))
     empty = F.array().cast(ArrayType(index.item_type))
     return users.select(user_id).join(found, user_id, "left").select(
         user_id, F.coalesce(F.col("_c"), empty).alias("items")
@@ -166,8 +168,9 @@ def applicable_consequents(users: DataFrame, rules: DataFrame, user_id: str, ite
 
 def rule_coverage(users: DataFrame, rules: DataFrame, user_id: str, items: str = "items") -> DataFrame:
     """Every rule with ``users``: how many users it applies to (0 included)."""
-    index = RuleIndex(users, rules, user_id, items)
-    counts = index.pairs().groupBy("antecedent", "consequent").agg(F.count(F.lit(1)).alias("users"))
+    index = RuleIndex(rules)
+    pairs = index.pairs_of_held(index.held(users, user_id, items), user_id)
+    counts = pairs.groupBy("antecedent", "consequent").agg(F.count(F.lit(1)).alias("users"))
     return rules.join(counts, ["antecedent", "consequent"], "left").select(
         "antecedent", "consequent", "confidence", F.coalesce(F.col("users"), F.lit(0)).cast("bigint").alias("users")
     )
@@ -182,12 +185,12 @@ def rule_closure(users: DataFrame, rules: DataFrame, user_id: str, items: str =
     because every step adds a new rule item, so there are at most as many
     rounds as distinct consequents.
     """
-    index = RuleIndex(users, rules, user_id, items)
+    index = RuleIndex(rules)
     steps = None
-    active = index.held
+    active = cut_lineage(index.held(users, user_id, items))
     rnd = 0
     while index.n_rules > 0 and (max_rounds is None or rnd < max_rounds):
-        chosen = cut_lineage(index.best(active).withColumn("_round", F.lit(rnd)))
+        chosen = cut_lineage(index.best_of_held(active, user_id).withColumn("_round", F.lit(rnd)))
         if chosen.isEmpty():
             break
         steps = chosen if steps is None else cut_lineage(steps.unionByName(chosen))

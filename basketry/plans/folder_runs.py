@@ -39,7 +39,6 @@ from basketry.operators.profile import (
     segment_users,
 )
 from basketry.operators.recommend import (
-    RuleIndex,
     applicable_consequents,
     match_rules,
     recommend,

@@ -1,14 +1,67 @@
-def stream_item_counts(spark, folder):
-    raise NotImplementedError
+"""The streaming jobs run over a folder of Parquet tables, to completion.
 
+Each function streams one table of ``folder`` through its job with an
+``availableNow`` trigger, waits for the query to finish and returns the
+job's result table.  State, checkpoints and outputs go to a fresh folder in
+the session's shared checkpoint folder.
+"""
 
-def upsert_baskets(spark, folder):
-    raise NotImplementedError
+from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
 
-def stream_frequent_items(spark, folder):
-    raise NotImplementedError
+from basketry.plans.jobs import (
+    BASKET_LINES_SCHEMA,
+    JOB_MIN_SUPPORT,
+    USER_LINES_SCHEMA,
+    mine_rules_job,
+    read_basket_lines,
+)
+from basketry.session import fresh_dir
+from basketry.sources.store import load_rules
+from basketry.streaming import jobs
 
+ITEM_ROWS_SCHEMA = "row_id BIGINT, basket_id BIGINT, item_code STRING, qty INT, ts TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ"
 
-def stream_recommend(spark, folder):
-    raise NotImplementedError
+
+def _table(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def stream_item_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running basket and row counts per product code over the streamed item rows."""
+    root = fresh_dir(spark, "stream-item-counts")
+    rows = jobs.table_stream(spark, _table(folder, "basket_items"), ITEM_ROWS_SCHEMA)
+    jobs.start_item_counts(rows, f"{root}/pairs", f"{root}/checkpoint").awaitTermination()
+    return jobs.item_counts(spark, f"{root}/pairs")
+
+
+def upsert_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """The basket table kept by merging streamed item rows by basket_id."""
+    root = fresh_dir(spark, "stream-baskets")
+    rows = jobs.table_stream(spark, _table(folder, "basket_items"), ITEM_ROWS_SCHEMA)
+    jobs.start_basket_upserts(rows, f"{root}/baskets", f"{root}/checkpoint").awaitTermination()
+    return jobs.basket_table(spark, f"{root}/baskets")
+
+
+def stream_frequent_items_from(spark: SparkSession, lines_path: str, max_files: int | None = 1) -> DataFrame:
+    """Frequent items of basket line files streamed from ``lines_path``, one file per batch."""
+    root = fresh_dir(spark, "stream-frequent-items")
+    lines = jobs.table_stream(spark, lines_path, BASKET_LINES_SCHEMA, max_files=max_files)
+    jobs.start_frequent_items(lines, f"{root}/state", f"{root}/checkpoint").awaitTermination()
+    return jobs.frequent_items_so_far(spark, f"{root}/state", JOB_MIN_SUPPORT)
+
+
+def stream_frequent_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent items of the streamed basket lines table."""
+    return stream_frequent_items_from(spark, _table(folder, "basket_lines"))
+
+
+def stream_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommendations for streamed user lines against the stored mining rules."""
+    root = fresh_dir(spark, "stream-recommend")
+    mine_rules_job(read_basket_lines(spark, _table(folder, "basket_lines")), f"{root}/rules")
+    rules = load_rules(spark, f"{root}/rules")
+    lines = jobs.table_stream(spark, _table(folder, "user_lines"), USER_LINES_SCHEMA)
+    jobs.start_recommendations(lines, rules, f"{root}/state", f"{root}/checkpoint").awaitTermination()
+    return jobs.recommendations_so_far(spark, f"{root}/state")

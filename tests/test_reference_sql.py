@@ -10,6 +10,7 @@ import pytest
 
 from basketry.plans import folder_runs as q
 from basketry.plans.oracles import load_oracles
+from basketry.streaming import folder_streams as s
 from tests.compare import assert_same_rows
 from tests.duck import run_sql
 
@@ -66,15 +67,16 @@ RUNNERS = {
     "table_mine_job": q.table_mine_job,
     "table_rules_job": q.table_rules_job,
     "table_recommend_job": q.table_recommend_job,
+    "stream_item_counts": s.stream_item_counts,
+    "upsert_baskets": s.upsert_baskets,
+    "stream_recommend": s.stream_recommend,
 }
 
 ORACLES = load_oracles()
-# Checked through a separate path (the staged text folder).
-WITH_STAGED_INPUT = {"number_lines"}
 
 
 def test_every_reference_sql_has_a_runner():
-    assert set(ORACLES) - WITH_STAGED_INPUT <= set(RUNNERS)
+    assert set(ORACLES) <= set(RUNNERS)
 
 
 @pytest.mark.parametrize("name", sorted(RUNNERS))
