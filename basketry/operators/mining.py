@@ -17,9 +17,9 @@ The miner is level-wise and runs entirely as DataFrame jobs:
 
 1. Count single items (``explode`` + ``groupBy`` with map-side partial
    counts) and keep the frequent ones.
-2. Reduce every basket to its frequent items (a join against the frequent
-   items, broadcast when their number is under the checked limit) and merge
-   identical reduced baskets into one weighted row.  A hot basket shape that
+2. Reduce every basket to its frequent items (in place against an inlined
+   array when there are few of them, else a join against the frequent items)
+   and merge identical reduced baskets into one weighted row.  A hot basket shape that
    holds a third of all rows collapses map-side before any shuffle.
 3. Level ``k`` keeps a *projected* table of ``(prefix, tail, weight)`` rows:
    a frequent ``k``-itemset ``prefix`` found in some baskets, and the items of
@@ -122,13 +122,25 @@ class MiningResult:
     min_count: int
 
 
+# Up to this many frequent items are inlined into the plan as an array literal
+# to cut baskets in place (the same data movement as a broadcast, checked
+# against the actual count); above it, baskets are cut with a join.
+INLINE_ITEMS_LIMIT = 1000
+
+
 def _reduce_baskets(baskets: DataFrame, singles: DataFrame, n_singles: int) -> DataFrame:
     """Each basket cut to its frequent items (ascending), identical ones merged with a weight."""
-    exploded = baskets.withColumn("_bid", F.monotonically_increasing_id()).select(
-        "_bid", F.explode("items").alias("item")
-    )
-    kept = exploded.join(maybe_broadcast(singles.select("item"), n_singles), "item")
-    per_basket = kept.groupBy("_bid").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    item_type = baskets.schema["items"].dataType
+    if n_singles <= INLINE_ITEMS_LIMIT:
+        frequent = [row["item"] for row in singles.select("item").collect()]
+        cut = F.sort_array(F.array_intersect("items", F.lit(frequent).cast(item_type)))
+        per_basket = baskets.select(cut.alias("items"))
+    else:
+        exploded = baskets.withColumn("_bid", F.monotonically_increasing_id()).select(
+            "_bid", F.explode("items").alias("item")
+        )
+        kept = exploded.join(maybe_broadcast(singles.select("item"), n_singles), "item")
+        per_basket = kept.groupBy("_bid").agg(F.sort_array(F.collect_list("item")).alias("items"))
     return per_basket.groupBy("items").agg(F.count(F.lit(1)).alias("w"))
 
 

@@ -9,7 +9,8 @@ Antecedent length plays no part.  Users with no applicable rule get NULL.
 Plan:
 
 1. Users are cut to the *rule vocabulary* (every item of every rule; each is
-   a frequent item, so the table is small and broadcast after a size check).
+   a frequent item, so the set is small: after a size check it is inlined and
+   intersected in place, else joined).
 2. The antecedents form a prefix tree: every sorted antecedent contributes
    its prefixes.  Level ``k`` holds ``(user, prefix, tail)`` rows for the
    ``k``-item prefixes the user holds, ``tail`` being the user's items after
@@ -33,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from basketry.operators.mining import INLINE_ITEMS_LIMIT
 from basketry.session import BROADCAST_ROW_LIMIT, CHECKPOINT_EVERY, cut_lineage, materialize, maybe_broadcast
 
 
@@ -86,7 +88,15 @@ class RuleIndex:
         )
 
     def held(self, users: DataFrame, user_id: str, items: str = "items") -> DataFrame:
-        """``user_id, _held``: each user's items that occur in some rule (users with none drop out)."""
+        """``user_id, _held``: each user's items that occur in some rule (users with none drop out).
+
+        A small vocabulary (checked count) is inlined and intersected in place;
+        a large one is joined to the exploded user items.
+        """
+        if self.n_vocabulary <= INLINE_ITEMS_LIMIT:
+            vocabulary = [row["item"] for row in self.vocabulary.collect()]
+            cut = F.sort_array(F.array_intersect(items, F.lit(vocabulary).cast(ArrayType(self.item_type))))
+            return users.select(user_id, cut.alias("_held")).where(F.size("_held") > 0)
         held = users.select(user_id, F.explode(items).alias("item")).join(
             maybe_broadcast(self.vocabulary, self.n_vocabulary, self.broadcast_limit), "item"
         )
