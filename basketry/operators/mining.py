@@ -33,8 +33,10 @@ The miner is level-wise and runs entirely as DataFrame jobs:
    most a few levels.
 
 All grouping is on itemset keys with partial aggregation, so no group is
-ever gathered into one task, and nothing but scalar counts reaches the
-driver.
+ever gathered into one task.  Only scalar counts reach Spark's driver, plus
+the frequent items themselves when a checked count shows there are at most
+``INLINE_ITEMS_LIMIT`` of them (inlined as an array literal, like a small
+broadcast).
 """
 
 from __future__ import annotations

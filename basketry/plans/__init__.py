@@ -1 +1 @@
-"""End-to-end jobs, per-folder query runners and their reference SQL."""
+"""End-to-end jobs, per-folder query runners and the SQL stating their results."""

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the rows DuckDB computes.
+"""Every query with SQL stating its result returns exactly the rows DuckDB computes.
 
 Runs on the sf0.01 tables and on the odd tables (nulls, repeated rows and
 repeated keys).
@@ -75,13 +75,13 @@ RUNNERS = {
 ORACLES = load_oracles()
 
 
-def test_every_reference_sql_has_a_runner():
+def test_every_sql_file_has_a_runner():
     assert set(ORACLES) <= set(RUNNERS)
 
 
 @pytest.mark.parametrize("name", sorted(RUNNERS))
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
-def test_query_matches_reference_sql(spark, request, folder_fixture, name):
+def test_query_matches_its_sql(spark, request, folder_fixture, name):
     folder = request.getfixturevalue(folder_fixture)
     expected = run_sql(folder, ORACLES[name])
     got = RUNNERS[name](spark, folder)

@@ -94,14 +94,14 @@ def test_rules_and_recommendations_equal_brute_force(spark, baskets, users, conf
 def test_result_does_not_depend_on_order_or_partitions(spark):
     rng = random.Random(7)
     baskets = [rng.sample(range(1, 15), rng.randint(0, 8)) for _ in range(300)]
-    reference = None
+    first = None
     for partitions in (1, 4, 11):
         shuffled = baskets[:]
         rng.shuffle(shuffled)
         got = sorted((tuple(r["items"]), r["freq"]) for r in mine(_frame(spark, shuffled, partitions), 0.05).itemsets.collect())
-        reference = reference or got
-        assert got == reference
-    assert dict(reference) == brute_itemsets(baskets, 0.05)
+        first = first or got
+        assert got == first
+    assert dict(first) == brute_itemsets(baskets, 0.05)
 
 
 def test_fpgrowth_cross_check(spark):
