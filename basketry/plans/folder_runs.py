@@ -560,3 +560,11 @@ def table_recommend_job(spark: SparkSession, folder: str) -> DataFrame:
     rules = load_rules(spark, target, T.StringType())
     baskets = item_row_baskets(_item_rows(spark, folder))
     return recommend(baskets, rules, "basket_id").select("basket_id", F.col("item").alias("item_code"))
+
+
+def order_brand_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders each brand rule (support 0.002, confidence 0.15) applies to, to see which rules do the work."""
+    baskets = cut_lineage(_order_brand(spark, folder))
+    rules = association_rules(mine(baskets, 0.002).itemsets, 0.15)
+    coverage = rule_coverage(baskets, rules, "l_orderkey")
+    return coverage.select("antecedent", "consequent", "confidence", F.col("users").alias("orders"))

@@ -57,6 +57,7 @@ RUNNERS = {
     "order_brand_rules": q.order_brand_rules,
     "order_brand_recommend": q.order_brand_recommend,
     "order_brand_recommend_strict": q.order_brand_recommend_strict,
+    "order_brand_rule_coverage": q.order_brand_rule_coverage,
     "order_type_itemsets": q.order_type_itemsets,
     "order_type_rules": q.order_type_rules,
     "document_word_histogram": q.document_word_histogram,
