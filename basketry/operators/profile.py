@@ -54,11 +54,12 @@ def _all_labels(df: DataFrame, label_col: str, table, count_cols: dict[str, Colu
 
 
 def one_row_join(frames: list[DataFrame]) -> DataFrame:
-    """Side by side columns of one-row aggregates (joined on a constant key)."""
-    out = frames[0].withColumn("_one", F.lit(1))
-    for frame in frames[1:]:
-        out = out.join(frame.withColumn("_one", F.lit(1)), "_one")
-    return out.drop("_one")
+    """Side by side columns of one-row aggregates: a union and a one-group aggregate, no join."""
+    columns = [c for frame in frames for c in frame.columns]
+    union = frames[0].unionByName(frames[1], allowMissingColumns=True) if len(frames) > 1 else frames[0]
+    for frame in frames[2:]:
+        union = union.unionByName(frame, allowMissingColumns=True)
+    return union.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
 
 
 def length_bucket(length: Column) -> Column:
