@@ -19,11 +19,14 @@ Plan:
    semi-join).  So a user only ever meets the antecedents they hold; no
    candidate pair is generated only to be thrown away.  Levels are persisted,
    with a reliable checkpoint every few levels and for the matched rows.
-3. Rows whose prefix is a whole antecedent are matches.  For the top-1 the
-   rules of one antecedent come as a list ordered best first, and the first
-   whose consequent the user lacks is that antecedent's candidate; ``min``
-   over ``(-confidence, consequent text)`` per user then picks the winner
-   with partial aggregation, and a left join keeps every user.
+3. Rows whose prefix is a whole antecedent are matches.  For the top-1 every
+   distinct (confidence, consequent) has a dense preference rank (highest
+   confidence, then smallest consequent text); the rules of one antecedent
+   come as a list ordered by rank, and the first whose consequent the user
+   lacks is that antecedent's candidate.  A hash-aggregated ``min`` of the
+   rank per user picks the winner with partial aggregation, a small
+   broadcast maps the rank back to its consequent, and a left join keeps
+   every user.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from basketry.operators.mining import INLINE_ITEMS_LIMIT
+from basketry.operators.ordering import dense_position
 from basketry.session import BROADCAST_ROW_LIMIT, CHECKPOINT_EVERY, cut_lineage, materialize, maybe_broadcast
 
 
@@ -80,11 +84,22 @@ class RuleIndex:
             )
         ).distinct()
         self.prefixes, self.n_prefixes = materialize(prefixes)
-        order = F.struct(
-            (-F.col("confidence")).alias("c"), F.col("consequent").cast("string").alias("t"), "consequent", "confidence"
+        # Every distinct (confidence, consequent) gets a dense preference rank:
+        # highest confidence first, then smallest consequent text.  The
+        # per-user winner is then a hash-aggregated min over a BIGINT.
+        preferences = dense_position(
+            self.rules.select("confidence", "consequent").distinct(),
+            [F.col("confidence").desc(), F.col("consequent").cast("string").asc()],
+            name="pref",
+        )
+        self.preferences, self.n_preferences = materialize(preferences)
+        ranked_rules = self.rules.join(
+            maybe_broadcast(self.preferences, self.n_preferences, broadcast_limit), ["confidence", "consequent"]
         )
         self.ranked, self.n_antecedents = materialize(
-            self.rules.groupBy("antecedent").agg(F.sort_array(F.collect_list(order)).alias("_ranked"))
+            ranked_rules.groupBy("antecedent").agg(
+                F.sort_array(F.collect_list(F.struct("pref", "consequent"))).alias("_ranked")
+            )
         )
 
     def held(self, users: DataFrame, user_id: str, items: str = "items") -> DataFrame:
@@ -141,10 +156,12 @@ class RuleIndex:
         )
         candidates = (
             found.join(ranked, found.prefix == ranked.antecedent)
-            .select(user_id, first_allowed.alias("_best"))
-            .where(F.col("_best").isNotNull())
+            .select(user_id, first_allowed["pref"].alias("pref"))
+            .where(F.col("pref").isNotNull())
         )
-        return candidates.groupBy(user_id).agg(F.min("_best")["consequent"].alias("item"))
+        best = candidates.groupBy(user_id).agg(F.min("pref").alias("pref"))
+        names = maybe_broadcast(self.preferences.select("pref", "consequent"), self.n_preferences, self.broadcast_limit)
+        return best.join(names, "pref").select(user_id, F.col("consequent").alias("item"))
 
     def recommend(self, users: DataFrame, user_id: str, items: str = "items") -> DataFrame:
         """``user_id, item`` for every user; ``item`` NULL when no rule applies."""
