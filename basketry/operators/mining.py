@@ -185,21 +185,14 @@ def mine(
     check_fraction("min_support", min_support)
     if max_len is not None and max_len < 1:
         raise ValueError("max_len must be positive")
-    data = _non_null(baskets, items).persist(StorageLevel.MEMORY_AND_DISK)
-    item_type = data.schema["items"].dataType.elementType
-
-    # One pass gives every item's basket count and, from one sentinel NULL
-    # entry per basket, the number of baskets N.
-    with_sentinel = F.concat(F.col("items"), F.array(F.lit(None).cast(item_type)))
-    counts = cut_lineage(
-        data.select(F.explode(with_sentinel).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
-    )
-    n_row = counts.where(F.col("item").isNull()).first()
-    n = int(n_row["freq"]) if n_row else 0
+    # The input is read by three passes (N, item counts, cut baskets): keep it.
+    data, n = materialize(_non_null(baskets, items))
     min_count = min_count_for(min_support, n)
     threshold = max(min_count, 1)
 
-    singles = counts.where(F.col("item").isNotNull() & (F.col("freq") >= F.lit(threshold)))
+    # Only the frequent items are kept; the long tail never leaves the
+    # partial aggregation and the shuffle that finishes it.
+    singles = cut_lineage(frequent_items(data, threshold))
     n_singles = singles.count()
     levels = [singles.select(F.array("item").alias("items"), "freq")]
 

@@ -215,3 +215,26 @@ def test_rule_and_model_stores_round_trip(spark, golden):
     model = load_model(spark, model_dir)
     assert (model.n, model.min_count, model.min_support) == (10, 3, 0.3)
     assert association_rules(model.itemsets, 0.6).count() == 19
+
+
+def test_numbered_lines_stay_dense_across_many_splits(spark):
+    from basketry.sources.textfiles import read_numbered_lines
+
+    target = fresh_dir(spark, "split-test")
+    lines = spark.range(0, 6000, numPartitions=3).select(
+        F.col("id").alias("position"), F.format_string("%d x\r y", "id").alias("line"))
+    write_ordered_lines(lines, target)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        back = read_numbered_lines(spark, target)
+        rows = back.collect()
+        assert back.rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    by_position = sorted(rows, key=lambda r: r["position"])
+    assert [r["line"] for r in by_position] == [f"{i} x\r y" for i in range(6000)]
+    per_file = {}
+    for r in by_position:
+        per_file.setdefault(r["file_path"], []).append(r["line_no"])
+    assert all(nos == list(range(len(nos))) for nos in per_file.values())
