@@ -568,3 +568,9 @@ def order_brand_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
     rules = association_rules(mine(baskets, 0.002).itemsets, 0.15)
     coverage = rule_coverage(baskets, rules, "l_orderkey")
     return coverage.select("antecedent", "consequent", "confidence", F.col("users").alias("orders"))
+
+
+def document_word_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the word its best applicable word rule (support 0.4, confidence 0.8) suggests."""
+    recs = _recommend_from(_documents(spark, folder), "doc_id", 0.4, 0.8)
+    return recs.select(F.col("user_id").alias("doc_id"), F.col("item").alias("word"))
