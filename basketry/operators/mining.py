@@ -26,8 +26,9 @@ The miner is level-wise and runs entirely as DataFrame jobs:
    those baskets that sort after the prefix.  Level ``k+1`` extends each prefix
    by each tail item inside the row (no join), merges identical
    ``(prefix, tail)`` rows, sums weights per new prefix and keeps the frequent
-   ones; a semi-join against the new level (broadcast when small) keeps only
-   rows whose prefix is frequent.  Each level is persisted and counted in one
+   ones.  A join with each frequent prefix's parent (broadcast when small)
+   keeps only rows whose prefix is frequent and cuts every tail to the items
+   that extend the parent to a frequent set (the Apriori property).  Each level is persisted and counted in one
    job; every few levels, and for the final result, a reliable checkpoint in
    the shared checkpoint folder cuts the lineage, so a lost executor costs at
    most a few levels.
@@ -170,6 +171,27 @@ def _extend(projected: DataFrame) -> DataFrame:
     return projected.select("w", F.inline(entry))
 
 
+def _next_projection(merged: DataFrame, level: DataFrame, n_level: int, k: int, broadcast_limit: int) -> DataFrame:
+    """Rows of frequent ``k``-prefixes, their tails cut by the Apriori property.
+
+    For a prefix ``q + [x]`` a tail item ``y`` can only extend to a frequent
+    set if ``q + [y]`` is frequent.  The frequent children of each parent
+    ``q`` form a table no larger than the level (broadcast after the count
+    check); joining on the parent keeps exactly the frequent prefixes and
+    lets every tail be intersected with its parent's children.
+    """
+    children = level.select(
+        F.slice("prefix", 1, k - 1).alias("_parent"), F.element_at("prefix", -1).alias("_last")
+    ).groupBy("_parent").agg(F.collect_list("_last").alias("_kids"))
+    rows = merged.where(F.size("tail") > 0).withColumn("_parent", F.slice("prefix", 1, k - 1))
+    return (
+        rows.join(maybe_broadcast(children, n_level, broadcast_limit), "_parent")
+        .where(F.array_contains(F.col("_kids"), F.element_at("prefix", -1)))
+        .select("prefix", F.array_intersect("tail", "_kids").alias("tail"), "w")
+        .where(F.size("tail") > 0)
+    )
+
+
 def mine(
     baskets: DataFrame,
     min_support: float,
@@ -219,9 +241,7 @@ def mine(
             if n_level == 0:
                 break
             levels.append(level.select(F.col("prefix").alias("items"), "freq"))
-            projected = merged.where(F.size("tail") > 0).join(
-                maybe_broadcast(level.select("prefix"), n_level, broadcast_limit), "prefix", "left_semi"
-            )
+            projected = _next_projection(merged, level, n_level, k, broadcast_limit)
 
     itemsets = reduce(DataFrame.unionByName, levels)
     itemsets = cut_lineage(itemsets.select(F.col("items"), F.col("freq").cast("bigint").alias("freq")))
