@@ -156,3 +156,21 @@ def test_sample_size_grows_as_support_falls(slack):
     from basketry.operators.approx import sample_size
 
     assert sample_size(0.092, slack) > sample_size(0.2, slack) > 0
+
+
+def test_rule_closure_equals_brute_force(spark):
+    from basketry.operators.recommend import rule_closure
+
+    rng = random.Random(17)
+    baskets = [rng.sample(range(1, 9), rng.randint(1, 5)) for _ in range(120)]
+    users = [sorted(set(rng.sample(range(1, 11), rng.randint(0, 4)))) for _ in range(30)]
+    expected_rules = brute_rules(brute_itemsets(baskets, 0.1), 0.3)
+    rules = association_rules(mine(_frame(spark, baskets), 0.1).itemsets, 0.3)
+    frame = spark.createDataFrame([(i, u) for i, u in enumerate(users)], "user_no bigint, items array<int>")
+    got = {r["user_no"]: (list(r["added"]), r["steps"]) for r in rule_closure(frame, rules, "user_no").collect()}
+    for i, user in enumerate(users):
+        held, added = set(user), []
+        while (item := brute_best(held, expected_rules)) is not None:
+            added.append(item)
+            held.add(item)
+        assert got[i] == (added, len(added))
