@@ -43,3 +43,11 @@ def test_sorted_exports_are_dense_and_ordered(spark, sf001):
     assert [r["position"] for r in lines] == list(range(len(lines)))
     leads = [r["lead"] for r in lines]
     assert leads == sorted(leads) and all(r["line"].split(" ")[0] == r["lead"] for r in lines)
+
+
+def test_approx_distinct_items_within_five_percent(spark, sf001):
+    exact = {r["dataset"]: r["items"] for r in q.input_profile(spark, sf001).collect()}
+    approx = {r["dataset"]: r["items"] for r in q.approx_input_distinct_items(spark, sf001).collect()}
+    assert exact.keys() == approx.keys() == {"D", "U"}
+    for name, count in exact.items():
+        assert abs(approx[name] - count) <= 0.05 * count
