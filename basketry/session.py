@@ -4,7 +4,8 @@ Work folders live under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), never on a machine-local path, so that every
 executor sees them and they survive the loss of an executor.  Only when the
 session has no checkpoint folder at all (a local run or a test) is a fresh
-local one created and registered with the session.
+local one created and registered with the session; a cluster without one is an
+error.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder that the driver and all executors share"
+            )
         configured = tempfile.mkdtemp(prefix="basketry-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -38,7 +43,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/basketry-{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/basketry-{name}-{uuid.uuid4().hex[:12]}"
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(hadoop_path)
+    # The folder is this session's own: it goes when the session's JVM ends.
+    file_system.deleteOnExit(hadoop_path)
+    return path
+
+
+def saved_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Unlike a checkpoint this runs the plan a single time without caching it,
+    and it keeps column pruning for the readers.  A lost executor costs
+    nothing that has been written.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
