@@ -43,13 +43,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/basketry-{name}-{uuid.uuid4().hex[:12]}"
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    own = f"{root}/basketry-{uuid.uuid4().hex[:12]}"
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(own)
     file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
     file_system.mkdirs(hadoop_path)
     # The folder is this session's own: it goes when the session's JVM ends.
     file_system.deleteOnExit(hadoop_path)
-    return path
+    return f"{own}/{name}"
 
 
 def saved_table(df: DataFrame, name: str) -> DataFrame:
