@@ -37,7 +37,7 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 # More groups make cells more selective and cost more cell rows per
 # fingerprint: 7 groups give 35 rows, 8 give 70, 10 give 210.
-GROUPS = 7
+GROUPS = 8
 SEGMENTS = 32
 CHUNK_MEMBERS = 20_000
 
