@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters removed from both ends of a line: U+0000 to U+0020 inclusive.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # Characters a well-formed stripped line may hold: ASCII digits, signs, spaces.
-_LINE_CHARS = r"^[0-9 +-]+$"
+_LINE_CHARS = r"^[0-9 +-]+\z"
 
 
 def strip_controls(line: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A brand is written 'Brand#<digits>'; the digits are the brand number.
-_BRAND = r"^Brand#([0-9]+)$"
+_BRAND = r"^Brand#([0-9]+)\z"
 # A word is a maximal run of ASCII letters after lower-casing.
 _WORD = r"[a-z]+"
 
