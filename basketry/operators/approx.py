@@ -1,13 +1,13 @@
 """Approximate answers with stated error bounds, for very large inputs.
 
 * :func:`approx_frequent_items` - frequent items in bounded memory.  Every
-  partition keeps a Misra-Gries summary of at most ``ceil(1/error)``
-  counters, updated batch by batch inside ``mapInPandas`` (Arrow batches,
-  NumPy counting).  A summary undercounts an item by at most ``n_p/(k+1)``
-  for a partition of ``n_p`` baskets, so the summed counts undercount by less
-  than ``error * N``.  Reporting items whose estimate reaches
-  ``min_count - error * N`` then keeps every frequent item and no item whose
-  true count is below that mark.
+  partition keeps a Misra-Gries summary, updated batch by batch inside
+  ``mapInPandas`` (Arrow batches, NumPy counting).  With ``k`` counters the
+  summaries together undercount an item by at most ``occurrences / (k + 1)``,
+  where occurrences are counted over all items of all baskets.  With ``k =
+  ceil(occurrences / min_count)`` that is less than ``min_count``, so every
+  frequent item stays in some summary.  A second pass counts just these
+  candidates, so the reported counts are exact.
 * :func:`sampled_frequent_itemsets` - itemsets mined from a Bernoulli sample
   whose size follows from a Chernoff bound, so that every itemset with share
   at least ``slack * s`` is reported, none below ``s / slack`` is, and
@@ -49,18 +49,26 @@ def _misra_gries(counters: int):
 
 def approx_frequent_items(baskets: DataFrame, min_support: float, error: float = 0.001,
                           items: str = "items") -> DataFrame:
-    """``item, freq``: estimated basket counts, each within ``error * N`` below the truth."""
+    """``item, freq``: all items of at least ``min_count`` baskets, none below ``min_count - error * N``.
+
+    Memory per task is bounded by the summary; an ``error`` above the minimum
+    support would ask for items that no bounded summary can hold.
+    """
     check_fraction("min_support", min_support)
     if not 0 < error < 1:
         raise ValueError("error must lie in (0, 1)")
     data = baskets.select(F.col(items).alias("items")).where(F.col("items").isNotNull())
-    n = data.count()
-    min_count = min_count_for(min_support, n)
-    counters = int(math.ceil(1.0 / error))
+    n, occurrences = data.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("items")), F.lit(0))).first()
+    least = max(min_count_for(min_support, n) - error * n, 1.0)
+    counters = max(int(math.ceil(occurrences / least)), 1)
     item_type = data.schema["items"].dataType.elementType.simpleString()
-    summaries = data.mapInPandas(_misra_gries(counters), f"item {item_type}, freq bigint")
-    totals = summaries.groupBy("item").agg(F.sum("freq").cast("bigint").alias("freq"))
-    return totals.where(F.col("freq") >= F.lit(max(min_count - error * n, 1.0)))
+    candidates = (
+        data.mapInPandas(_misra_gries(counters), f"item {item_type}, freq bigint")
+        .select("item")
+        .distinct()
+    )
+    counted = data.select(F.explode("items").alias("item")).join(candidates, "item", "left_semi")
+    return counted.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= F.lit(least))
 
 
 def sample_size(min_support: float, slack: float = 1.1, delta: float = 0.05, candidates: float = 1e6) -> int:
