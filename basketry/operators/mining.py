@@ -24,12 +24,11 @@ The miner is level-wise and runs entirely as DataFrame jobs:
 3. Level ``k`` keeps a *projected* table of ``(prefix, tail, weight)`` rows:
    a frequent ``k``-itemset ``prefix`` found in some baskets, and the items of
    those baskets that sort after the prefix.  Level ``k+1`` extends each prefix
-   by each tail item inside the row (no join), merges identical
-   ``(prefix, tail)`` rows, sums weights per new prefix and keeps the frequent
-   ones.  A join with each frequent prefix's parent (broadcast when small)
+   by each tail item inside the row (no join), sums weights per new prefix and
+   keeps the frequent ones: the shuffle carries one row per candidate and
+   partition, never the tails.  A join with each frequent prefix's parent (broadcast when small)
    keeps only rows whose prefix is frequent and cuts every tail to the items
-   that extend the parent to a frequent set (the Apriori property).  Each level is persisted and counted in one
-   job; every few levels, and for the final result, a reliable checkpoint in
+   that extend the parent to a frequent set (the Apriori property).  Each projection is persisted; every few levels, and for the final result, a reliable checkpoint in
    the shared checkpoint folder cuts the lineage, so a lost executor costs at
    most a few levels.
 
@@ -171,7 +170,7 @@ def _extend(projected: DataFrame) -> DataFrame:
     return projected.select("w", F.inline(entry))
 
 
-def _next_projection(merged: DataFrame, level: DataFrame, n_level: int, k: int, broadcast_limit: int) -> DataFrame:
+def _next_projection(extended: DataFrame, level: DataFrame, n_level: int, k: int, broadcast_limit: int) -> DataFrame:
     """Rows of frequent ``k``-prefixes, their tails cut by the Apriori property.
 
     For a prefix ``q + [x]`` a tail item ``y`` can only extend to a frequent
@@ -183,7 +182,7 @@ def _next_projection(merged: DataFrame, level: DataFrame, n_level: int, k: int,
     children = level.select(
         F.slice("prefix", 1, k - 1).alias("_parent"), F.element_at("prefix", -1).alias("_last")
     ).groupBy("_parent").agg(F.collect_list("_last").alias("_kids"))
-    rows = merged.where(F.size("tail") > 0).withColumn("_parent", F.slice("prefix", 1, k - 1))
+    rows = extended.where(F.size("tail") > 0).withColumn("_parent", F.slice("prefix", 1, k - 1))
     return (
         rows.join(maybe_broadcast(children, n_level, broadcast_limit), "_parent")
         .where(F.array_contains(F.col("_kids"), F.element_at("prefix", -1)))
@@ -201,6 +200,7 @@ def mine(
 ) -> MiningResult:
     """Mine every frequent itemset of ``baskets[items]`` (see the module notes).
 
+    Baskets that hold an item more than once are an error.
     ``max_len`` stops the search after that many items per set (the result is
     then exactly the frequent sets of at most ``max_len`` items).
     """
@@ -208,7 +208,12 @@ def mine(
     if max_len is not None and max_len < 1:
         raise ValueError("max_len must be positive")
     # The input is read by three passes (N, item counts, cut baskets): keep it.
-    data, n = materialize(_non_null(baskets, items))
+    data = _non_null(baskets, items).persist(StorageLevel.MEMORY_AND_DISK)
+    repeats = F.size(F.array_distinct("items")) < F.size("items")
+    n, repeated = data.agg(F.count(F.lit(1)), F.count_if(repeats)).first()
+    if repeated:
+        data.unpersist()
+        raise ValueError(f"{repeated} baskets hold an item more than once")
     min_count = min_count_for(min_support, n)
     threshold = max(min_count, 1)
 
@@ -225,27 +230,27 @@ def mine(
         k = 1
         while max_len is None or k < max_len:
             k += 1
-            merged = _extend(projected).groupBy("prefix", "tail").agg(F.sum("w").alias("w"))
-            if k % CHECKPOINT_EVERY == 0:
-                merged = cut_lineage(merged)
-            else:
-                merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+            extended = _extend(projected)
             level, n_level = materialize(
-                merged.groupBy("prefix").agg(F.sum("w").alias("freq")).where(F.col("freq") >= F.lit(threshold))
+                extended.groupBy("prefix").agg(F.sum("w").alias("freq")).where(F.col("freq") >= F.lit(threshold))
             )
             cached.append(level)
-            # The level before is no longer read once this one is in memory.
+            # That job has put this level's projection in memory: the one before is no longer read.
             if previous is not None:
                 previous.unpersist()
-            previous = merged
+            previous = projected
             if n_level == 0:
                 break
             levels.append(level.select(F.col("prefix").alias("items"), "freq"))
-            projected = _next_projection(merged, level, n_level, k, broadcast_limit)
+            projected = _next_projection(extended, level, n_level, k, broadcast_limit)
+            if k % CHECKPOINT_EVERY == 0:
+                projected = cut_lineage(projected)
+            else:
+                projected = projected.persist(StorageLevel.MEMORY_AND_DISK)
 
     itemsets = reduce(DataFrame.unionByName, levels)
     itemsets = cut_lineage(itemsets.select(F.col("items"), F.col("freq").cast("bigint").alias("freq")))
-    for frame in cached + ([previous] if previous is not None else []):
+    for frame in [*cached, *([previous, projected] if previous is not None else [])]:
         frame.unpersist()
     data.unpersist()
     return MiningResult(itemsets, singles, n, float(min_support), min_count)
