@@ -489,6 +489,13 @@ def customer_brand_recommend(spark: SparkSession, folder: str) -> DataFrame:
     return _recommend_from(_customer_brand(spark, folder), "o_custkey", 0.5, 0.8)
 
 
+def customer_brand_rule_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """Brands added to each customer's set by applying the best brand rule until none applies."""
+    baskets = cut_lineage(_customer_brand(spark, folder))
+    rules = association_rules(mine(baskets, 0.5).itemsets, 0.8)
+    return rule_closure(baskets, rules, "o_custkey").withColumnRenamed("o_custkey", "user_id")
+
+
 def document_word_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Word sets shared by documents at support 0.4."""
     return mine(_documents(spark, folder), 0.4).itemsets

@@ -26,7 +26,7 @@ from basketry.operators.rules import association_rules, validate_rules
 from basketry.session import cut_lineage, spread
 from basketry.sources.lines import read_baskets, read_users, validate_baskets, validate_users
 from basketry.sources.store import load_rules, save_quarantine, save_rules
-from basketry.sources.textfiles import read_ordered_lines, write_ordered_lines
+from basketry.sources.textfiles import read_numbered_lines, read_ordered_lines, write_ordered_lines
 
 # Thresholds the jobs run with: support 0.092 and confidence 0.8.
 JOB_MIN_SUPPORT = 0.092
@@ -144,10 +144,35 @@ def entry_run(spark: SparkSession, input_dir: str, output_dir: str, work_dir: st
     rejected lines (line id and reason) under ``work_dir``.  Returns
     ``output, lines``: the number of lines or rows written to each.
     """
-    root_in, root_out, root_work = (p.rstrip("/") for p in (input_dir, output_dir, work_dir))
+    root_in = input_dir.rstrip("/")
     baskets = read_basket_lines(spark, f"{root_in}/basket_lines.parquet")
     users = read_user_lines(spark, f"{root_in}/user_lines.parquet")
+    return run_lines(baskets, users, output_dir, work_dir, min_support, min_confidence)
 
+
+def text_files_run(spark: SparkSession, input_dir: str, output_dir: str, work_dir: str,
+                   min_support: float = JOB_MIN_SUPPORT, min_confidence: float = JOB_MIN_CONFIDENCE) -> DataFrame:
+    """The same run from the raw text files ``D.dat`` (baskets) and ``U.dat`` (users) in ``input_dir``.
+
+    Each is one file or a folder of part files.  A line's id is its position
+    in file order; the outputs are those of :func:`entry_run`.
+    """
+    root_in = input_dir.rstrip("/")
+    file_name = F.element_at(F.split("file_path", "/"), -1).alias("file_name")
+
+    def lines(name: str, id_col: str) -> DataFrame:
+        numbered = read_numbered_lines(spark, f"{root_in}/{name}")
+        return numbered.select(F.col("position").alias(id_col), file_name, "line_no", "line")
+
+    return run_lines(lines("D.dat", "line_id"), lines("U.dat", "user_no"), output_dir, work_dir,
+                     min_support, min_confidence)
+
+
+def run_lines(baskets: DataFrame, users: DataFrame, output_dir: str, work_dir: str,
+              min_support: float, min_confidence: float) -> DataFrame:
+    """Mine basket lines, store the rules and recommend to user lines; see :func:`entry_run`."""
+    spark = baskets.sparkSession
+    root_out, root_work = output_dir.rstrip("/"), work_dir.rstrip("/")
     mined = mine_job(baskets, f"{root_out}/Freq", min_support=min_support)
     ruled = mine_rules_job(baskets, f"{root_work}/rules", min_confidence=min_confidence, mining=mined.mining)
     recs = recommend_job(users, f"{root_work}/rules", f"{root_out}/Rec")
