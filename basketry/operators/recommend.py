@@ -18,7 +18,7 @@ Plan:
    the row and keeps the rows whose prefix is in the tree (a broadcast
    semi-join).  So a user only ever meets the antecedents they hold; no
    candidate pair is generated only to be thrown away.  Levels are persisted,
-   with a reliable checkpoint every few levels and for the matched rows.
+   with a reliable checkpoint every few levels and for what the matches give.
 3. Rows whose prefix is a whole antecedent are matches.  For the top-1 every
    distinct (confidence, consequent) has a dense preference rank (highest
    confidence, then smallest consequent text); the rules of one antecedent
@@ -31,15 +31,24 @@ Plan:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from basketry.operators.mining import INLINE_ITEMS_LIMIT
 from basketry.operators.ordering import dense_position
-from basketry.session import BROADCAST_ROW_LIMIT, CHECKPOINT_EVERY, cut_lineage, materialize, maybe_broadcast
+from basketry.session import (
+    BROADCAST_ROW_LIMIT,
+    CHECKPOINT_EVERY,
+    cut_lineage,
+    fresh_dir,
+    materialize,
+    maybe_broadcast,
+)
 
 
 def _split_at_each(arr: str):
@@ -63,7 +72,12 @@ def _extend_prefix():
 
 
 class RuleIndex:
-    """Rules prepared once for matching against any number of user tables."""
+    """Rules prepared once for matching against any number of user tables.
+
+    The prepared tables are written to the shared checkpoint folder; nothing
+    stays cached.  Whether one may be broadcast follows from the number of
+    rules and of their antecedents' items, which bound its rows.
+    """
 
     def __init__(self, rules: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT):
         self.item_type = rules.schema["consequent"].dataType
@@ -71,32 +85,32 @@ class RuleIndex:
         self.rules = cut_lineage(
             rules.select("antecedent", "consequent", "confidence").where(F.size("antecedent") > 0)
         )
-        stats = self.rules.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("antecedent")).alias("k")).first()
-        self.n_rules, self.max_len = int(stats["n"]), int(stats["k"] or 0)
-        # Small tables derived from the checkpointed rules are only persisted.
-        vocabulary = self.rules.select(F.explode("antecedent").alias("item")).unionByName(
-            self.rules.select(F.col("consequent").alias("item"))
-        ).distinct()
-        self.vocabulary, self.n_vocabulary = materialize(vocabulary)
-        prefixes = self.rules.select(
-            F.explode(F.transform(F.sequence(F.lit(1), F.size("antecedent")), lambda i: F.slice("antecedent", 1, i))).alias(
-                "prefix"
-            )
+        sizes = F.size("antecedent")
+        self.n_rules, self.max_len, self.n_entries = (
+            int(value or 0) for value in self.rules.agg(F.count(F.lit(1)), F.max(sizes), F.sum(sizes)).first()
+        )
+        self.vocabulary = self.rules.select(
+            F.explode(F.concat("antecedent", F.array("consequent"))).alias("item")
         ).distinct()
-        self.prefixes, self.n_prefixes = materialize(prefixes)
+        self.prefixes = cut_lineage(
+            self.rules.select(
+                F.explode(
+                    F.transform(F.sequence(F.lit(1), F.size("antecedent")), lambda i: F.slice("antecedent", 1, i))
+                ).alias("prefix")
+            ).distinct()
+        )
         # Every distinct (confidence, consequent) gets a dense preference rank:
         # highest confidence first, then smallest consequent text.  The
         # per-user winner is then a hash-aggregated min over a BIGINT.
-        preferences = dense_position(
+        self.preferences = dense_position(
             self.rules.select("confidence", "consequent").distinct(),
             [F.col("confidence").desc(), F.col("consequent").cast("string").asc()],
             name="pref",
         )
-        self.preferences, self.n_preferences = materialize(preferences)
         ranked_rules = self.rules.join(
-            maybe_broadcast(self.preferences, self.n_preferences, broadcast_limit), ["confidence", "consequent"]
+            maybe_broadcast(self.preferences, self.n_rules, broadcast_limit), ["confidence", "consequent"]
         )
-        self.ranked, self.n_antecedents = materialize(
+        self.ranked = cut_lineage(
             ranked_rules.groupBy("antecedent").agg(
                 F.sort_array(F.collect_list(F.struct("pref", "consequent"))).alias("_ranked")
             )
@@ -108,18 +122,22 @@ class RuleIndex:
         A small vocabulary (checked count) is inlined and intersected in place;
         a large one is joined to the exploded user items.
         """
-        if self.n_vocabulary <= INLINE_ITEMS_LIMIT:
-            vocabulary = [row["item"] for row in self.vocabulary.collect()]
+        vocabulary = [row["item"] for row in self.vocabulary.limit(INLINE_ITEMS_LIMIT + 1).collect()]
+        if len(vocabulary) <= INLINE_ITEMS_LIMIT:
             cut = F.sort_array(F.array_intersect(items, F.lit(vocabulary).cast(ArrayType(self.item_type))))
             return users.select(user_id, cut.alias("_held")).where(F.size("_held") > 0)
         held = users.select(user_id, F.explode(items).alias("item")).join(
-            maybe_broadcast(self.vocabulary, self.n_vocabulary, self.broadcast_limit), "item"
+            maybe_broadcast(self.vocabulary, self.n_entries + self.n_rules, self.broadcast_limit), "item"
         )
         return held.groupBy(user_id).agg(F.sort_array(F.collect_set("item")).alias("_held"))
 
-    def _levels(self, held: DataFrame, user_id: str) -> DataFrame:
-        """``user_id, _held, prefix`` for every antecedent prefix each user holds."""
-        tree = maybe_broadcast(self.prefixes, self.n_prefixes, self.broadcast_limit)
+    def matched(self, held: DataFrame, user_id: str, conclude: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``conclude`` of the rows ``user_id, _held, prefix``: every antecedent prefix each user holds.
+
+        Only what ``conclude`` returns is written; the wide rows that carry the
+        user's items are released once it is.
+        """
+        tree = maybe_broadcast(self.prefixes, self.n_entries, self.broadcast_limit)
         rows = held.select(user_id, "_held", F.inline(_split_at_each("_held")))
         rows, n_rows = materialize(rows.join(tree, "prefix", "left_semi"))
         found = [rows]
@@ -132,35 +150,38 @@ class RuleIndex:
                 grown = cut_lineage(grown)
             rows, n_rows = materialize(grown)
             found.append(rows)
-        matched = cut_lineage(reduce(DataFrame.unionByName, found).select(user_id, "_held", "prefix"))
+        result = cut_lineage(conclude(reduce(DataFrame.unionByName, found).select(user_id, "_held", "prefix")))
         for frame in found:
             frame.unpersist()
-        return matched
+        return result
 
     def pairs_of_held(self, held: DataFrame, user_id: str) -> DataFrame:
         """``user_id, antecedent, consequent, confidence`` for every applicable pair."""
         rules = maybe_broadcast(self.rules, self.n_rules, self.broadcast_limit)
-        found = self._levels(held, user_id)
-        return (
-            found.join(rules, found.prefix == rules.antecedent)
+        return self.matched(
+            held,
+            user_id,
+            lambda found: found.join(rules, found.prefix == rules.antecedent)
             .where(~F.array_contains(F.col("_held"), F.col("consequent")))
-            .select(user_id, "antecedent", "consequent", "confidence")
+            .select(user_id, "antecedent", "consequent", "confidence"),
         )
 
     def best_of_held(self, held: DataFrame, user_id: str) -> DataFrame:
         """``user_id, item``: the winning consequent per user with at least one applicable rule."""
-        ranked = maybe_broadcast(self.ranked, self.n_antecedents, self.broadcast_limit)
-        found = self._levels(held, user_id)
+        ranked = maybe_broadcast(self.ranked, self.n_rules, self.broadcast_limit)
         first_allowed = F.try_element_at(
             F.filter("_ranked", lambda r: ~F.array_contains(F.col("_held"), r["consequent"])), F.lit(1)
         )
-        candidates = (
-            found.join(ranked, found.prefix == ranked.antecedent)
+        best = self.matched(
+            held,
+            user_id,
+            lambda found: found.join(ranked, found.prefix == ranked.antecedent)
             .select(user_id, first_allowed["pref"].alias("pref"))
             .where(F.col("pref").isNotNull())
+            .groupBy(user_id)
+            .agg(F.min("pref").alias("pref")),
         )
-        best = candidates.groupBy(user_id).agg(F.min("pref").alias("pref"))
-        names = maybe_broadcast(self.preferences.select("pref", "consequent"), self.n_preferences, self.broadcast_limit)
+        names = maybe_broadcast(self.preferences.select("pref", "consequent"), self.n_rules, self.broadcast_limit)
         return best.join(names, "pref").select(user_id, F.col("consequent").alias("item"))
 
     def recommend(self, users: DataFrame, user_id: str, items: str = "items") -> DataFrame:
@@ -207,34 +228,32 @@ def rule_closure(users: DataFrame, rules: DataFrame, user_id: str, items: str =
                  max_rounds: int | None = None) -> DataFrame:
     """``user_id, added, steps``: apply the best rule again and again until none applies.
 
-    Each round recommends to the users whose set grew in the previous round
-    and adds the winner to their set; every round is checkpointed.  It ends
-    because every step adds a new rule item, so there are at most as many
-    rounds as distinct consequents.
+    Each round recommends to the users whose set grew in the previous round,
+    writes the winners once and adds them to the users' sets.  It ends because
+    every step adds a new rule item, so there are at most as many rounds as
+    distinct consequents.
     """
+    spark = users.sparkSession
     index = RuleIndex(rules)
-    steps = None
+    empty = F.array().cast(ArrayType(index.item_type))
+    if index.n_rules == 0 or max_rounds == 0:
+        return users.select(user_id, empty.alias("added"), F.lit(0).alias("steps"))
+    steps = fresh_dir(spark, "closure-steps")
     active = cut_lineage(index.held(users, user_id, items))
-    rnd = 0
-    while index.n_rules > 0 and (max_rounds is None or rnd < max_rounds):
-        chosen = cut_lineage(index.best_of_held(active, user_id).withColumn("_round", F.lit(rnd)))
-        if chosen.isEmpty():
+    for number in count():
+        best = index.best_of_held(active, user_id)
+        best.write.parquet(f"{steps}/step={number}")
+        chosen = spark.read.schema(best.schema).parquet(f"{steps}/step={number}")
+        if number + 1 == max_rounds or chosen.isEmpty():
             break
-        steps = chosen if steps is None else cut_lineage(steps.unionByName(chosen))
         active = cut_lineage(
             active.join(chosen, user_id).select(
                 user_id, F.sort_array(F.concat("_held", F.array("item"))).alias("_held")
             )
         )
-        rnd += 1
-    empty = F.array().cast(ArrayType(index.item_type))
-    if steps is None:
-        added = users.select(user_id, empty.alias("added"))
-    else:
-        per_user = steps.groupBy(user_id).agg(
-            F.transform(F.sort_array(F.collect_list(F.struct("_round", "item"))), lambda s: s["item"]).alias("_a")
-        )
-        added = users.select(user_id).join(per_user, user_id, "left").select(
-            user_id, F.coalesce(F.col("_a"), empty).alias("added")
-        )
-    return added.withColumn("steps", F.size("added").cast("int"))
+    taken = spark.read.schema(StructType([*best.schema, StructField("step", IntegerType())])).parquet(steps)
+    per_user = taken.groupBy(user_id).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("step", "item"))), lambda s: s["item"]).alias("_a")
+    )
+    added = users.select(user_id).join(per_user, user_id, "left")
+    return added.select(user_id, F.coalesce("_a", empty).alias("added")).withColumn("steps", F.size("added"))
