@@ -282,20 +282,26 @@ def fpgrowth_itemsets(
 def prune_baskets(baskets: DataFrame, ranks: DataFrame, id_col: str, items: str = "items") -> DataFrame:
     """Each basket reduced to its frequent items, most frequent first (ascending rank).
 
-    ``ranks`` is the output of :func:`rank_items`.  Baskets left empty stay.
+    ``ranks`` is the output of :func:`rank_items`.  Baskets left empty stay.  A
+    few ranked items are inlined and baskets cut in place, without a shuffle;
+    many are joined to the exploded baskets.
     """
-    n_ranks = ranks.count()
-    exploded = baskets.select(id_col, F.explode(items).alias("item"))
-    ranked = exploded.join(maybe_broadcast(ranks.select("item", "rank"), n_ranks), "item")
-    kept = ranked.groupBy(id_col).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("rank", "item"))), lambda s: s["item"]).alias("items")
-    )
-    empty = F.array().cast(baskets.schema[items].dataType)
-    return (
-        baskets.select(id_col)
-        .join(kept, id_col, "left")
-        .select(id_col, F.coalesce(F.col("items"), empty).alias("items"))
+    item_type = baskets.schema[items].dataType
+    head = ranks.orderBy("rank").limit(INLINE_ITEMS_LIMIT + 1).collect()
+    if len(head) <= INLINE_ITEMS_LIMIT:
+        # The intersection keeps the order of its first array.
+        ordered = F.lit([row["item"] for row in head]).cast(item_type)
+        kept = F.array_intersect(ordered, F.col(items))
+        return baskets.select(id_col, F.coalesce(kept, F.array().cast(item_type)).alias("items"))
+    numbered = baskets.withColumn("_bid", F.monotonically_increasing_id()).select(
+        "_bid", id_col, F.explode_outer(items).alias("item")
     )
+    ranked = numbered.join(maybe_broadcast(ranks.select("item", "rank"), ranks.count()), "item", "left")
+    # Items without a rank give null, which the set leaves out.
+    entry = F.when(F.col("rank").isNotNull(), F.struct("rank", "item"))
+    return ranked.groupBy("_bid", id_col).agg(
+        F.transform(F.sort_array(F.collect_set(entry)), lambda s: s["item"]).alias("items")
+    ).drop("_bid")
 
 
 def itemset_length_profile(itemsets: DataFrame) -> DataFrame:

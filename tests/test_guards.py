@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketry.functions.text import token_count
 from basketry.operators import mining, recommend
 from basketry.operators.approx import approx_frequent_items
-from basketry.operators.mining import frequent_items, mine, support_threshold
+from basketry.operators.mining import frequent_items, mine, prune_baskets, support_threshold
 from basketry.operators.recommend import RuleIndex
 from basketry.operators.rules import association_rules
 from basketry.plans import folder_runs
@@ -103,3 +103,20 @@ def test_customer_brand_suggestions_by_brute_force(spark, sf0001):
     assert got == {user: best(items) for user, items in baskets.items()}
     closed = {r["user_id"]: r["added"] for r in folder_runs.customer_brand_rule_closure(spark, sf0001).collect()}
     assert closed == {user: closure(items) for user, items in baskets.items()}
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_pruned_baskets_run_from_frequent_to_rare(spark, monkeypatch, limit):
+    monkeypatch.setattr(mining, "INLINE_ITEMS_LIMIT", limit)
+    ranks = spark.createDataFrame([(7, 0), (2, 1), (5, 2)], "item int, rank int")
+    baskets = spark.createDataFrame([(1, [2, 5, 7, 9]), (2, [9]), (3, None), (1, [5, 7])], "id long, items array<int>")
+    got = sorted((r["id"], r["items"]) for r in prune_baskets(baskets, ranks, "id").collect())
+    assert got == [(1, [7, 2, 5]), (1, [7, 5]), (2, []), (3, [])]
+
+
+def test_matching_leaves_nothing_cached(spark):
+    baskets = _random_baskets(spark)
+    rules = association_rules(mine(baskets, 0.1).itemsets, 0.4)
+    spark.catalog.clearCache()
+    RuleIndex(rules).recommend(baskets, "user_no").collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
