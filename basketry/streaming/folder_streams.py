@@ -36,14 +36,19 @@ def stream_item_counts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.item_counts(spark, f"{root}/pairs")
 
 
-def upsert_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    """The basket table kept by merging streamed item rows by basket_id."""
+def upsert_baskets_from(spark: SparkSession, rows_path: str, max_files: int | None = None) -> DataFrame:
+    """The basket table kept by merging the item rows streamed from ``rows_path``."""
     root = fresh_dir(spark, "stream-baskets")
-    rows = jobs.table_stream(spark, _table(folder, "basket_items"), ITEM_ROWS_SCHEMA)
+    rows = jobs.table_stream(spark, rows_path, ITEM_ROWS_SCHEMA, max_files)
     jobs.start_basket_upserts(rows, f"{root}/baskets", f"{root}/checkpoint").awaitTermination()
     return jobs.basket_table(spark, f"{root}/baskets")
 
 
+def upsert_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """The basket table merged from the streamed item rows table."""
+    return upsert_baskets_from(spark, _table(folder, "basket_items"))
+
+
 def stream_frequent_items_from(spark: SparkSession, lines_path: str, max_files: int | None = 1) -> DataFrame:
     """Frequent items of basket line files streamed from ``lines_path``, one file per batch."""
     root = fresh_dir(spark, "stream-frequent-items")

@@ -5,15 +5,16 @@ micro-batch writes its rows to ``<table>/batch=<id>``, replacing that one
 folder.  Structured Streaming replays a batch with the same id and the same
 input after a restart, so a replay rewrites the same folder and nothing is
 lost or counted twice; the source's offsets live in the query checkpoint.
-Readers take, per key, the row of the latest batch.
-
-* :func:`start_item_counts` - running basket and row counts per product code;
-  Spark's state store keeps one count per (code, basket) pair, updated rows
-  are written each batch.
-* :func:`start_basket_upserts` - a basket table kept by MERGE: each batch's
-  rows are grouped per basket, joined to the current version of the baskets
-  they touch and written back as their new version (update or insert).
-  Late rows simply update an older basket; none is dropped.
+Readers take, per key, the row of the latest batch, or add the batches up.
+
+* :func:`start_item_counts` - running basket and row counts per product code:
+  each batch writes its own count per (code, basket) pair.
+* :func:`start_basket_upserts` - a basket table merged by basket_id: each batch
+  writes the codes it brings per basket, which insert a basket or extend a known
+  one.  Late rows simply update an older basket; none is dropped.
+  Neither of these two reads earlier batches or keeps state in memory.  Every
+  ``COMPACT_EVERY`` batches, all so far are merged into a snapshot, so readers
+  open one snapshot and a few batches.
 * :func:`start_frequent_items` - basket files validated as they land (bad
   lines quarantined per batch), per-batch item counts and basket counts; the
   final answer sums them and applies the support threshold over all baskets.
@@ -27,6 +28,8 @@ trigger for a continuously running query.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,23 +53,15 @@ def table_stream(spark: SparkSession, path: str, schema: T.StructType | str, max
     return reader.parquet(path)
 
 
-def _write_version(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-
-    return write
-
-
-def read_versions(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+def read_versions(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """All versions of a versioned table with their ``batch`` (no rows if it does not exist yet)."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType(), True)])
     try:
-        df = spark.read.schema(full).parquet(table)
+        return spark.read.schema(full).parquet(table)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], full)
         raise
-    return df if before is None else df.where(F.col("batch") < F.lit(int(before)))
 
 
 def latest(versions: DataFrame, keys: list[str]) -> DataFrame:
@@ -76,12 +71,49 @@ def latest(versions: DataFrame, keys: list[str]) -> DataFrame:
     return versions.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def _start(frame: DataFrame, sink, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
-    writer = frame.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+def _start(frame: DataFrame, sink, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = frame.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
+# ------------------------------------------------------- merged changes
+
+# Batches between two snapshots of a table of changes.
+COMPACT_EVERY = 20
+
+
+def _changes(spark: SparkSession, table: str, schema: T.StructType, last: int | None = None) -> DataFrame:
+    """The newest snapshot before batch ``last`` (default: the latest one) and all later changes.
+
+    A batch starts only after the snapshots before it are complete, so a
+    snapshot still being written is never read.
+    """
+    batches = read_versions(spark, f"{table}/changes", schema)
+    if last is None:
+        last = batches.agg(F.max("batch")).first()[0] or 0
+    start = last - last % COMPACT_EVERY
+    recent = batches.where(F.col("batch") >= start).drop("batch")
+    if start == 0:
+        return recent
+    return recent.unionByName(spark.read.schema(schema).parquet(f"{table}/snapshots/before={start}"))
+
+
+def _write_changes(
+    table: str,
+    schema: T.StructType,
+    summarize: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summarize(batch).write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            merged = merge(_changes(batch.sparkSession, table, schema, batch_id))
+            merged.write.mode("overwrite").parquet(f"{table}/snapshots/before={batch_id + 1}")
+
+    return write
+
+
 # ------------------------------------------------------------ item counts
 
 _PAIR_COUNTS = T.StructType(
@@ -93,21 +125,24 @@ _PAIR_COUNTS = T.StructType(
 )
 
 
+def _count_pairs(rows: DataFrame) -> DataFrame:
+    known = rows.where(F.col("item_code").isNotNull())
+    return known.groupBy("item_code", "basket_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _add_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item_code", "basket_id").agg(F.sum("rows").alias("rows"))
+
+
 def start_item_counts(rows: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep row counts per (code, basket) pair in the state store; write updated pairs."""
-    pairs = (
-        rows.where(F.col("item_code").isNotNull())
-        .groupBy("item_code", "basket_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    return _start(pairs, _write_version(table), checkpoint, trigger, mode="update")
+    """Write each batch's row counts per (code, basket) pair."""
+    return _start(rows, _write_changes(table, _PAIR_COUNTS, _count_pairs, _add_pairs), checkpoint, trigger)
 
 
 def item_counts(spark: SparkSession, table: str) -> DataFrame:
-    """``item_code, baskets, rows`` from the latest pair counts."""
-    pairs = latest(read_versions(spark, table, _PAIR_COUNTS), ["item_code", "basket_id"])
-    return pairs.groupBy("item_code").agg(
-        F.count(F.lit(1)).alias("baskets"), F.sum("rows").cast("bigint").alias("rows")
+    """``item_code, baskets, rows`` over every batch so far; a null basket_id is no basket."""
+    return _add_pairs(_changes(spark, table, _PAIR_COUNTS)).groupBy("item_code").agg(
+        F.count("basket_id").alias("baskets"), F.sum("rows").alias("rows")
     )
 
 
@@ -121,35 +156,25 @@ _BASKETS = T.StructType(
 )
 
 
-def _merge_baskets(table: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changes = (
-            batch.where(F.col("item_code").isNotNull())
-            .groupBy("basket_id")
-            .agg(F.collect_set("item_code").alias("items"))
-        )
-        current = latest(read_versions(spark, table, _BASKETS, before=batch_id), ["basket_id"])
-        touched = current.join(changes.select("basket_id"), "basket_id", "left_semi")
-        merged = (
-            changes.unionByName(touched)
-            .groupBy("basket_id")
-            .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-        )
-        merged.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+def _collect_baskets(rows: DataFrame) -> DataFrame:
+    known = rows.where(F.col("item_code").isNotNull())
+    return known.groupBy("basket_id").agg(F.collect_set("item_code").alias("items"))
+
 
-    return merge
+def _merge_baskets(changes: DataFrame) -> DataFrame:
+    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("items"))))
+    return changes.groupBy("basket_id").agg(merged.alias("items"))
 
 
 def start_basket_upserts(rows: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """MERGE each micro-batch of item rows into the basket table by basket_id."""
-    return _start(rows.select("basket_id", "item_code"), _merge_baskets(table), checkpoint, trigger)
+    """Merge each micro-batch of item rows into the basket table by basket_id."""
+    rows = rows.select("basket_id", "item_code")
+    return _start(rows, _write_changes(table, _BASKETS, _collect_baskets, _merge_baskets), checkpoint, trigger)
 
 
 def basket_table(spark: SparkSession, table: str) -> DataFrame:
-    """``basket_id, items, n_items``: the current version of every basket."""
-    current = latest(read_versions(spark, table, _BASKETS), ["basket_id"])
-    return current.where(F.size("items") > 0).withColumn("n_items", F.size("items").cast("int"))
+    """``basket_id, items, n_items``: every basket with all codes that have arrived."""
+    return _merge_baskets(_changes(spark, table, _BASKETS)).withColumn("n_items", F.size("items"))
 
 
 # ------------------------------------------------------ streamed mining
