@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 
 from basketry.functions.formats import display_itemset, display_rule, export_rule, join_items
 from basketry.operators import approx
+from basketry.operators.condense import closed_itemsets, essential_rules
 from basketry.operators.diff import diff_results, diff_summary, sequence
+from basketry.operators.evaluate import backtest, rules_by_period, threshold_sweep
 from basketry.operators.mining import (
     frequent_items,
     itemset_length_profile,
@@ -581,3 +583,46 @@ def document_word_recommend(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the word its best applicable word rule (support 0.4, confidence 0.8) suggests."""
     recs = _recommend_from(_documents(spark, folder), "doc_id", 0.4, 0.8)
     return recs.select(F.col("user_id").alias("doc_id"), F.col("item").alias("word"))
+
+
+# ------------------------------------------------------- rule studies
+
+
+def job_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Itemsets, rules and served users at nine choices of support and confidence."""
+    users = _users(spark, folder)
+    return threshold_sweep(_valid_baskets(spark, folder), users, "user_no", (0.05, 0.092, 0.15), (0.6, 0.8, 0.9))
+
+
+def job_essential_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rules without those a shorter rule makes redundant, stored again for recommending."""
+    target = fresh_dir(spark, "essential-rules")
+    save_rules(essential_rules(_job_rules(spark, folder)), target)
+    return load_rules(spark, target)
+
+
+def document_word_closed_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Word sets at support 0.4 that no larger set repeats with the same count."""
+    return closed_itemsets(document_word_itemsets(spark, folder))
+
+
+def _timed_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """Product baskets with the earliest time of all their rows."""
+    codes = F.sort_array(F.collect_set("item_code"))
+    baskets = _item_rows(spark, folder).groupBy("basket_id").agg(codes.alias("items"), F.min("ts").alias("first_ts"))
+    return baskets.where(F.size("items") > 0)
+
+
+def rules_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Confidence and lift of each product rule month by month."""
+    rules = table_rules_job(spark, folder)
+    baskets = _timed_baskets(spark, folder).withColumn("month", F.trunc("first_ts", "month"))
+    return rules_by_period(baskets, rules, "basket_id", "month")
+
+
+def backtest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """How often rules learnt before May 2026 suggest back a product hidden from a later basket."""
+    baskets = cut_lineage(_timed_baskets(spark, folder).where(F.col("first_ts").isNotNull()))
+    later = F.col("first_ts") >= F.lit("2026-05-01 00:00:00").cast("timestamp_ntz")
+    found = backtest(baskets.where(~later), baskets.where(later), "basket_id", JOB_MIN_SUPPORT, JOB_MIN_CONFIDENCE)
+    return found.withColumnRenamed("item", "item_code")
