@@ -230,9 +230,13 @@ def mine(
         k = 1
         while max_len is None or k < max_len:
             k += 1
-            extended = _extend(projected)
+            # Counting needs no tails, so it groups plain items instead of extended rows.
             level, n_level = materialize(
-                extended.groupBy("prefix").agg(F.sum("w").alias("freq")).where(F.col("freq") >= F.lit(threshold))
+                projected.select("w", "prefix", F.explode("tail").alias("_next"))
+                .groupBy("prefix", "_next")
+                .agg(F.sum("w").alias("freq"))
+                .where(F.col("freq") >= F.lit(threshold))
+                .select(F.concat("prefix", F.array("_next")).alias("prefix"), "freq")
             )
             cached.append(level)
             # That job has put this level's projection in memory: the one before is no longer read.
@@ -242,7 +246,7 @@ def mine(
             if n_level == 0:
                 break
             levels.append(level.select(F.col("prefix").alias("items"), "freq"))
-            projected = _next_projection(extended, level, n_level, k, broadcast_limit)
+            projected = _next_projection(_extend(projected), level, n_level, k, broadcast_limit)
             if k % CHECKPOINT_EVERY == 0:
                 projected = cut_lineage(projected)
             else:
