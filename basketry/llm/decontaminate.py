@@ -25,6 +25,9 @@ COVERAGE = 0.5
 # Characters of benchmark text that are broadcast at once; a larger benchmark
 # takes several passes over the documents.
 BLOCK_CHARS = 64_000_000
+# Pairs of equal seeds that are held at once.  Texts and items that repeat a few
+# words over and over have far more; they are joined to runs part by part.
+PAIRS_AT_ONCE = 2_000_000
 
 
 class SeedIndex:
@@ -51,7 +54,7 @@ class SeedIndex:
         self.seen = np.zeros(1 << 20, bool)
         self.seen[(seeds >> np.uint64(44)).astype(np.int64)] = True
 
-    def matches(self, text: str | None) -> Iterator[tuple[int | None, int, int, int]]:
+    def matches(self, text: str | None, pairs_at_once: int = PAIRS_AT_ONCE) -> Iterator[tuple[int | None, int, int, int]]:
         """Item id, marked words, item words and tiles for each item that shares a seed with ``text``."""
         words = word_hashes(text)
         for size, known in self.short.items():
@@ -61,36 +64,56 @@ class SeedIndex:
         windows = window_hashes(words, self.min_match)
         at = np.flatnonzero(self.seen[(windows >> np.uint64(44)).astype(np.int64)])
         low, high = (np.searchsorted(self.seeds, windows[at], side) for side in ("left", "right"))
-        hits = high - low
-        if not hits.any():
+        hit = high > low
+        if not hit.any():
             return
-        # All pairs of a place in the text and an equal seed of an item.
-        text_at = np.repeat(at, hits)
-        entry = np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
-        owners, item_at = self.owners[entry], self.places[entry]
-        for number in np.unique(owners):
-            own = owners == number
-            tiles = greedy_tiles(text_at[own], item_at[own], self.min_match)
-            yield self.ids[number], sum(n for _, _, n in tiles), len(self.words[number]), len(tiles)
-
-
-def greedy_tiles(text_at: np.ndarray, item_at: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
+        owners, text_at, item_at, seeds = self._runs(at[hit], low[hit], (high - low)[hit], pairs_at_once)
+        borders = np.flatnonzero(np.diff(owners)) + 1
+        for first, last in zip([0, *borders], [*borders, len(owners)]):
+            number, own = owners[first], slice(first, last)
+            size = len(self.words[number])
+            tiles = greedy_tiles(text_at[own], item_at[own], seeds[own] + self.min_match - 1, size, self.min_match)
+            yield self.ids[number], sum(n for _, _, n in tiles), size, len(tiles)
+
+    def _runs(self, at: np.ndarray, low: np.ndarray, hits: np.ndarray, pairs_at_once: int) -> list[np.ndarray]:
+        """Runs of seeds that the text has at ``at`` and items have at ``hits`` index entries from ``low`` on."""
+        parts = []
+        cuts = np.flatnonzero(np.diff(np.cumsum(hits) // pairs_at_once)) + 1
+        for a, l, n in zip(*(np.split(x, cuts) for x in (at, low, hits))):
+            # All pairs of a place in the text and an equal seed of an item.
+            entry = np.repeat(l - np.cumsum(n) + n, n) + np.arange(n.sum())
+            parts.append(joined_runs(self.owners[entry], np.repeat(a, n), self.places[entry], np.ones(len(entry), np.int64)))
+        return joined_runs(*map(np.concatenate, zip(*parts))) if len(parts) > 1 else parts[0]
+
+
+def joined_runs(owners: np.ndarray, text_at: np.ndarray, item_at: np.ndarray, seeds: np.ndarray) -> list[np.ndarray]:
+    """Join runs of ``seeds`` seeds that follow each other in the text and in the item; sorted by owner."""
+    order = np.lexsort((text_at, text_at - item_at, owners))
+    owners, text_at, item_at, seeds = (x[order] for x in (owners, text_at, item_at, seeds))
+    follows = (
+        (owners[1:] == owners[:-1])
+        & (text_at[1:] == text_at[:-1] + seeds[:-1])
+        & (item_at[1:] == item_at[:-1] + seeds[:-1])
+    )
+    first = np.flatnonzero(np.r_[True, ~follows])
+    return [owners[first], text_at[first], item_at[first], np.add.reduceat(seeds, first)]
+
+
+def greedy_tiles(
+    text_at: np.ndarray, item_at: np.ndarray, sizes: np.ndarray, item_words: int, min_match: int
+) -> list[tuple[int, int, int]]:
     """Longest matches that overlap neither in the text nor in the item.
 
-    Takes the places of all shared seeds and returns (place in the text, place
-    in the item, words).  Seeds that follow each other on both sides form one
-    match; a match that is partly covered keeps the rest if it is long enough.
+    Takes the places and sizes of all matches and returns (place in the text,
+    place in the item, words).  A match that is partly covered keeps the rest
+    if it is long enough.
     """
-    order = np.lexsort((text_at, text_at - item_at))
-    text_at, item_at = text_at[order], item_at[order]
-    new = np.r_[True, (np.diff(text_at) != 1) | (np.diff(item_at) != 1)]
-    first = np.flatnonzero(new)
-    sizes = np.diff(np.r_[first, len(text_at)]) + min_match - 1
-    open_matches = sorted(zip((-sizes).tolist(), text_at[first].tolist(), item_at[first].tolist()), reverse=True)
+    open_matches = sorted(zip((-sizes).tolist(), text_at.tolist(), item_at.tolist()), reverse=True)
     in_text: set[int] = set()
     in_item: set[int] = set()
     tiles = []
-    while open_matches:
+    # No further match fits once the item has fewer free words than that.
+    while open_matches and item_words - len(in_item) >= min_match:
         size, text, item = open_matches.pop()
         free = [text + k not in in_text and item + k not in in_item for k in range(-size)]
         if all(free):

@@ -24,7 +24,8 @@ def labelled_texts(
     """``text`` and ``label`` of up to ``max_rows`` labelled documents, in one partition.
 
     The rows come in the order of a hash of their ids.  Null labels and ids
-    are left out; the larger of several labels for one id counts.
+    are left out; the larger of several labels for one id counts.  An id that
+    many rows of ``docs`` share gives one row, with the first text in order.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(target).isNotNull())
     if usable is not None:
@@ -33,7 +34,8 @@ def labelled_texts(
     # At most max_rows rows of two numbers each are broadcast.
     chosen = F.broadcast(known.withColumn("place", F.xxhash64("doc_id")).orderBy("place", "doc_id").limit(max_rows))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
-    return texts.repartition(1).sortWithinPartitions("place", "doc_id", "text").select("text", "label")
+    single = texts.groupBy("place", "doc_id", "label").agg(F.min("text").alias("text"))
+    return single.repartition(1).sortWithinPartitions("place", "doc_id").select("text", "label")
 
 
 def fitted_weights(

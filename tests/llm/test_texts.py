@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from basketry.llm import bpe, decontaminate, licenses, quality, simhash, toxicity
+from basketry.llm.labelled import labelled_texts
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DOCS = "doc_id long, text string, score int, fp string"
@@ -136,6 +137,46 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert sorted(map(tuple, blocks)) == sorted(map(tuple, found))
 
 
+def plain_tiles(text, item, least):
+    """Sizes of greedy tiles by comparing all places, longest first, then first in text and item."""
+    a, b, sizes = list(text), list(item), []
+    while True:
+        best = (least - 1, 0, 0)
+        for i in range(len(a)):
+            for j in range(len(b)):
+                k = 0
+                while i + k < len(a) and j + k < len(b) and a[i + k] is not None and a[i + k] == b[j + k]:
+                    k += 1
+                if k > best[0]:
+                    best = (k, i, j)
+        size, i, j = best
+        if size < least:
+            return sizes
+        sizes.append(size)
+        a[i : i + size] = b[j : j + size] = [None] * size
+
+
+def test_tiles_of_repetitive_texts_match_brute_force():
+    rng = random.Random(8)
+    for _ in range(60):
+        text, item = (rng.choices("ab", [9, 1], k=rng.randint(3, n)) for n in (60, 25))
+        sizes = plain_tiles(text, item, 3)
+        wanted = [(1, sum(sizes), len(item), len(sizes))] if sizes else []
+        index = decontaminate.SeedIndex([(1, " ".join(item))], 3)
+        assert list(index.matches(" ".join(text))) == wanted
+        assert list(index.matches(" ".join(text), pairs_at_once=5)) == wanted
+    # 20 million pairs of equal seeds, held part by part.
+    index = decontaminate.SeedIndex([(1, "no " * 200)], 5)
+    assert list(index.matches("no " * 100_000)) == [(1, 200, 200, 1)]
+
+
+def test_training_takes_one_row_of_an_id_that_many_rows_share(spark):
+    docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, None), (2, "c"), (3, "d")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 0), (4, 1)], "doc_id long, toxic int")
+    rows = labelled_texts(docs, labels, "toxic").collect()
+    assert sorted(map(tuple, rows)) == [("a", 1), ("c", 0)]
+
+
 def test_license_names_match_brute_force(spark):
     rng = random.Random(6)
     parts = ["MIT", "License", "apache", "CC", "BY", "gnu", "general", "public", "license", "x", "é", "4.0", "-"]
