@@ -13,6 +13,8 @@ brands 0.002 / 0.15, order part types 0.092 / 0.45, customer brands
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,7 @@ from basketry.operators import approx
 from basketry.operators.condense import closed_itemsets, essential_rules
 from basketry.operators.diff import diff_results, diff_summary, sequence
 from basketry.operators.evaluate import backtest, rules_by_period, threshold_sweep
+from basketry.operators.learned import fit_suggestions, hits, popular_items, suggest
 from basketry.operators.mining import (
     frequent_items,
     itemset_length_profile,
@@ -48,6 +51,7 @@ from basketry.operators.recommend import (
     rule_coverage,
 )
 from basketry.operators.rules import association_rules, filter_rules, rule_candidates, sort_rules
+from basketry.operators.sequences import frequent_sequences, histories
 from basketry.plans.jobs import (
     JOB_MIN_CONFIDENCE,
     JOB_MIN_SUPPORT,
@@ -59,11 +63,12 @@ from basketry.plans.jobs import (
     recommend_job,
     report_lines,
 )
-from basketry.session import cut_lineage, fresh_dir, read_table
+from basketry.session import cut_lineage, fresh_dir, read_table, saved_table
 from basketry.sources.lines import read_baskets, read_users, validate_baskets, validate_users, well_formed_lines
 from basketry.sources.store import load_model, load_rules, save_model, save_quarantine, save_rules
 from basketry.sources.tables import (
     customer_brand_baskets,
+    customer_brands,
     document_word_baskets,
     item_row_baskets,
     order_brand_baskets,
@@ -71,6 +76,8 @@ from basketry.sources.tables import (
 )
 from basketry.sources.textfiles import read_ordered_lines, write_ordered_lines
 
+logger = logging.getLogger(__name__)
+
 
 def _path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
@@ -498,6 +505,12 @@ def customer_brand_rule_closure(spark: SparkSession, folder: str) -> DataFrame:
     return rule_closure(baskets, rules, "o_custkey").withColumnRenamed("o_custkey", "user_id")
 
 
+def customer_brand_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Brand sequences that at least 0.4 of the customers follow over successive order dates."""
+    bought = customer_brands(*(read_table(spark, folder, t) for t in ("orders", "lineitem", "part")))
+    return frequent_sequences(histories(bought, "o_custkey", "o_orderdate", "brand"), 0.4)
+
+
 def document_word_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Word sets shared by documents at support 0.4."""
     return mine(_documents(spark, folder), 0.4).itemsets
@@ -620,9 +633,33 @@ def rules_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return rules_by_period(baskets, rules, "basket_id", "month")
 
 
-def backtest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """How often rules learnt before May 2026 suggest back a product hidden from a later basket."""
+def _earlier_and_later(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Product baskets from before May 2026, to learn from, and the others, to test on."""
     baskets = cut_lineage(_timed_baskets(spark, folder).where(F.col("first_ts").isNotNull()))
     later = F.col("first_ts") >= F.lit("2026-05-01 00:00:00").cast("timestamp_ntz")
-    found = backtest(baskets.where(~later), baskets.where(later), "basket_id", JOB_MIN_SUPPORT, JOB_MIN_CONFIDENCE)
+    return baskets.where(~later), baskets.where(later)
+
+
+def backtest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """How often rules learnt before May 2026 suggest back a product hidden from a later basket."""
+    earlier, later = _earlier_and_later(spark, folder)
+    found = backtest(earlier, later, "basket_id", JOB_MIN_SUPPORT, JOB_MIN_CONFIDENCE)
     return found.withColumnRenamed("item", "item_code")
+
+
+def learned_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """The popular product that a learnt model finds missing when one is hidden from a later basket.
+
+    The model and a report of its hits, next to those of naming the most
+    popular missing product, are stored; the hits are logged too.
+    """
+    earlier, later = _earlier_and_later(spark, folder)
+    popular = popular_items(earlier, JOB_MIN_SUPPORT)
+    if not popular:
+        return later.select("basket_id", F.lit("").alias("hidden"), F.lit("").alias("suggested")).limit(0)
+    model = fresh_dir(spark, "missing-item-model")
+    fit_suggestions(earlier, "basket_id", popular, model)
+    found = saved_table(suggest(spark, later, "basket_id", popular, model), "suggestions")
+    report = saved_table(hits(found), "suggestion-hits").first()
+    logger.info("%d trials: %d hits of the model, %d of the baseline", *report)
+    return found.drop("baseline")

@@ -43,17 +43,21 @@ def order_type_baskets(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     return _sets(pairs, "l_orderkey", "p_type")
 
 
-def customer_brand_baskets(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
-    """``o_custkey, items``: the brand numbers over all lines of each customer's orders."""
+def customer_brands(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """``o_custkey, o_orderdate, brand``: one row per line with a brand of each customer's orders."""
     brands = part.select("p_partkey", brand_number().alias("brand")).where(F.col("brand").isNotNull())
-    owners = orders.select("o_orderkey", "o_custkey").where(F.col("o_custkey").isNotNull())
+    owners = orders.select("o_orderkey", "o_custkey", "o_orderdate").where(F.col("o_custkey").isNotNull())
     lines = lineitem.select("l_orderkey", "l_partkey").where(F.col("l_partkey").isNotNull())
-    pairs = (
+    return (
         lines.join(owners, lines.l_orderkey == owners.o_orderkey)
         .join(brands, lines.l_partkey == brands.p_partkey)
-        .select("o_custkey", "brand")
+        .select("o_custkey", "o_orderdate", "brand")
     )
-    return _sets(pairs, "o_custkey", "brand")
+
+
+def customer_brand_baskets(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """``o_custkey, items``: the brand numbers over all lines of each customer's orders."""
+    return _sets(customer_brands(orders, lineitem, part), "o_custkey", "brand")
 
 
 def document_word_baskets(documents: DataFrame) -> DataFrame:
