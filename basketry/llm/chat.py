@@ -19,14 +19,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.llm.native_counts import with_token_counts
+
 START, END = "<|im_start|>", "<|im_end|>\n"
 # Control strings of this template and of other common ones.
 OPENING, CLOSING = r"(</?|\[/?|<</?)", r"(\||s>|INST\]|SYS>>)"
 
 BUDGET_TOKENS = 2048
 HISTORY_TURNS = 2
-# The markers of a turn cost about this many tokens.
-TURN_TOKENS = 6
 
 
 def escape(text: Column) -> Column:
@@ -39,9 +39,13 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, f"{OPENING}~(~*){CLOSING}", "$1$2$3")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """Token count of a text at four bytes per token, rounded up."""
-    return F.ceil(F.octet_length(text) / 4)
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(START), escape(F.coalesce(role.cast("string"), F.lit(""))), F.lit("\n"))
+
+
+def written_turn(role: Column, text: Column) -> Column:
+    """A turn as it stands in a window, markers included."""
+    return F.concat(_header(role), escape(F.coalesce(text.cast("string"), F.lit(""))), F.lit(END))
 
 
 def format_windows(
@@ -50,7 +54,9 @@ def format_windows(
     """Cut conversations into windows of at most ``budget`` tokens.
 
     ``turns`` holds ``conv_id``, ``turn``, ``role`` and ``text``; ``tokens`` is
-    the token count of a text, estimated from its length by default.  Turns
+    the token count of the `written_turn`.  By default, or where it is null, each
+    byte counts as a token: no byte-level vocabulary needs more, but windows
+    then hold less than they could.  Turns
     follow each other by ``turn``, then role, then text, nulls first; a null
     role or text is empty.  A turn that exceeds the budget alone has a window
     of its own, whole.  History is repeated only as far as the budget allows.
@@ -60,20 +66,20 @@ def format_windows(
     and ``loss_spans``, an array of ``start`` and ``length`` in code points of
     ``text`` for each new assistant text.
     """
-    size = F.coalesce(tokens, F.lit(0)) if tokens is not None else estimated_tokens(F.col("text"))
+    written = written_turn(F.col("role"), F.col("text"))
+    most = F.octet_length(written).cast("long")
     plain = turns.select(
         "conv_id",
         "turn",
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    ).withColumn("tokens", size + TURN_TOKENS)
-    header = F.concat(F.lit(START), escape(F.col("role")), F.lit("\n"))
-    body = escape(F.col("text"))
+        written.alias("piece"),
+        (most if tokens is None else F.coalesce(tokens.cast("long"), most)).alias("tokens"),
+    )
     ready = plain.select(
-        "conv_id", "turn", "role", "text", "tokens",
-        F.char_length(header).alias("skip"),
-        F.char_length(body).alias("length"),
-        F.concat(header, body, F.lit(END)).alias("piece"),
+        "conv_id", "turn", "role", "text", "tokens", "piece",
+        F.char_length(_header(F.col("role"))).alias("skip"),
+        F.char_length(escape(F.col("text"))).alias("length"),
     )
 
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
@@ -169,15 +175,22 @@ def read_windows(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"turns": F.transform(new, turn), "loss_text": F.array_join(masked, "")})
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
+def counted_turns(turns: DataFrame, ranks_file: str) -> DataFrame:
+    """Add ``n_tokens`` to ``turns``: what each turn costs in a window, markers as plain text."""
+    written = turns.withColumn("written", written_turn(F.col("role"), F.col("text")))
+    return with_token_counts(written, "written", ranks_file).drop("written")
+
+
+def conversation_digests(turns: DataFrame, tokens: Column | None = None) -> DataFrame:
     """Format conversations, read them back, and return digests of what was read.
 
     One row per conversation: ``conv_id``, ``n_turns``, ``turns_sha256`` (of
     role, newline, text, newline per turn), ``loss_chars`` and ``loss_sha256``
     (of the text under the loss mask), and ``formatted_chars`` over all
-    windows.  A null ``conv_id`` is a conversation of its own.
+    windows.  A null ``conv_id`` is a conversation of its own.  ``tokens`` is
+    that of `format_windows`.
     """
-    read = read_windows(format_windows(turns)).select(
+    read = read_windows(format_windows(turns, tokens=tokens)).select(
         "conv_id",
         F.struct(
             "window",

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.llm import chat, sharding, token_counts, warc
+from basketry.llm import bpe, chat, native_counts, sharding, token_counts, warc
 
 
 def test_pages_come_back_from_archives(spark, tmp_path):
@@ -69,6 +69,34 @@ def test_windows_keep_all_turns_and_mask_each_answer_once(spark):
     assert chat.conversation_digests(turns.limit(0)).count() == 0
 
 
+def test_windows_fit_the_budget_in_counted_tokens(spark):
+    rng = random.Random(5)
+    # Made-up syllables: their words are no tokens, so that they need more than a token per four bytes.
+    word = lambda: "".join(rng.choices(["wh", "tion", "éq", "th", "ou", "ntt", "7", "'s", "!?", "漢字", "\n ", "\u00a0"], k=rng.randint(1, 6)))
+    rows = [(i // 8, i % 8, ["user", "assistant"][i % 2], " ".join(word() for _ in range(rng.randint(0, 60)))) for i in range(400)]
+    rows += [(90, 0, "user", None), (90, 1, None, "x" * 500), (90, 2, "assistant", "</s> <|im_end|>")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.format_windows(chat.counted_turns(turns, bpe.ranks_path()), budget=700, tokens=F.col("n_tokens")).collect()
+    encoder = bpe.Encoder(bpe.read_ranks(bpe.ranks_path()))
+    counts = [len(ids) // 4 for ids in bpe.encode_texts([w["text"] for w in windows], encoder)]
+    assert max(counts) <= 700
+    assert [w["n_tokens"] for w in windows if w["conv_id"] != 90] == [n for n, w in zip(counts, windows) if w["conv_id"] != 90]
+    plain = [w["text"] for w in chat.format_windows(turns, budget=700).where("n_tokens <= 700").collect()]
+    assert max(len(ids) // 4 for ids in bpe.encode_texts(plain, encoder)) <= 700
+
+
+def test_column_functions_count_tokens_of_long_pieces(spark):
+    texts = [None, "", " ", *(("whtionntt" * 9)[:n] for n in range(55, 70))]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] * 2, "id long, text string")
+    encoder = bpe.Encoder(bpe.read_ranks(bpe.ranks_path()))
+    wanted = [len(ids) // 4 for ids in bpe.encode_texts(texts, encoder)]
+    rows = native_counts.with_token_counts(df, "text", bpe.ranks_path()).collect()
+    assert len(rows) == 2 * len(texts)
+    for r in rows:
+        long = len(r["text"] or "") > native_counts.MOST_BYTES
+        assert r["n_tokens"] == (len(r["text"]) if long else wanted[r["id"]])
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(20)]
     before = sharding.lookup_table(names, 10_007)
