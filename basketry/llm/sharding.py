@@ -14,6 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from basketry.session import fresh_dir
 
 TABLE_SIZE = 65_537
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
@@ -54,15 +57,25 @@ def assign_shards(df: DataFrame, key: str, shards: Sequence[str] = SHARDS, size:
     return slotted.join(F.broadcast(table), "slot").select(*slotted.columns, "shard")
 
 
-def write_shards(df: DataFrame, key: str, folder: str, shards: Sequence[str] = SHARDS, files_per_shard: int = 8) -> None:
-    """Write ``df`` as Parquet below ``folder``, one subfolder per shard of a few files each."""
-    placed = assign_shards(df, key, shards)
-    part = F.pmod(F.col("slot"), F.lit(files_per_shard))
-    placed.repartition(len(shards) * files_per_shard, "shard", part).drop("slot").write.mode("overwrite").partitionBy(
-        "shard"
-    ).parquet(folder)
+def write_shards(df: DataFrame, key: str, folder: str, shards: Sequence[str] = SHARDS) -> None:
+    """Write all of ``df`` as Parquet to the new ``folder``, one subfolder per shard.
+
+    Files also keep each row's ``slot``, which tells what to move when shards
+    change.  Adaptive execution splits shards above its advisory partition
+    size, so that larger tables get more files and not longer tasks.
+    """
+    assign_shards(df, key, shards).hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+
+
+def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Rows that `write_shards` wrote for a table of ``schema``, with the shard each one lies in."""
+    kept = [f for f in schema.fields if f.name not in ("slot", "shard")]
+    return spark.read.schema(StructType(kept).add("slot", "integer").add("shard", "string")).parquet(folder)
 
 
 def documents_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Slot and shard of every row of the ``documents`` table in ``folder``."""
-    return assign_shards(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id"), "doc_id")
+    """Write the ``documents`` table in ``folder`` to shards; slot and shard of every row found there."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    written = fresh_dir(spark, "shards")
+    write_shards(docs, "doc_id", written)
+    return read_shards(spark, written, docs.schema).select("doc_id", "slot", "shard")

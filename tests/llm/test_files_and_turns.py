@@ -108,3 +108,29 @@ def test_shards_are_even_and_stable(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "doc_id long, shard string")
     placed = sharding.assign_shards(rows, "doc_id", names, 10_007).collect()
     assert len(placed) == 3 and len({r["shard"] for r in placed if r["doc_id"] == 1}) == 1
+
+
+def test_shards_hold_whole_rows_in_more_files_for_more_rows(spark, tmp_path):
+    names, files = ["1", "2"], {}
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "100k")
+    try:
+        for n in (100, 20_000):
+            docs = spark.range(0, n, 1, 16).selectExpr("nullif(id, 5) AS doc_id", "sha2(string(id), 512) AS text", "'x' AS shard")
+            sharding.write_shards(docs, "doc_id", f"{tmp_path}/{n}", names)
+            back = sharding.read_shards(spark, f"{tmp_path}/{n}", docs.schema)
+            wanted = sharding.assign_shards(docs, "doc_id", names).select(back.columns)
+            assert back.count() == n and back.exceptAll(wanted).count() == 0
+            files[n] = len(list((tmp_path / str(n)).glob("shard=*/*.parquet")))
+    finally:
+        spark.conf.unset(size)
+    assert files[20_000] > 2 * files[100]
+
+
+def test_document_shards_are_written(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    placed = sharding.documents_shards(spark, sf0001)
+    assert placed.exceptAll(sharding.assign_shards(docs.select("doc_id"), "doc_id")).count() == 0
+    assert placed.count() == docs.count()
+    stored = {f.rpartition("/")[0] for f in placed.inputFiles()}
+    assert len(stored) == placed.select("shard").distinct().count()
