@@ -11,7 +11,7 @@ opening bracket (``<|`` becomes ``<~|``), and one more if they have some
 already, so that reading a window back is exact.
 
 Everything is built-in column functions and window functions over the turns of
-a conversation; only the turns of one window are ever gathered in a row.
+a conversation; formatting gathers only the turns of one window in a row.
 """
 
 from __future__ import annotations
@@ -189,6 +189,9 @@ def conversation_digests(turns: DataFrame, tokens: Column | None = None) -> Data
     (of the text under the loss mask), and ``formatted_chars`` over all
     windows.  A null ``conv_id`` is a conversation of its own.  ``tokens`` is
     that of `format_windows`.
+
+    A digest covers the whole conversation, so that all its text is gathered in
+    one row: each must fit into 2 GB and into the memory of a task.
     """
     read = read_windows(format_windows(turns, tokens=tokens)).select(
         "conv_id",
