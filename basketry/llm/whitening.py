@@ -1,29 +1,32 @@
 """Whiten a table of embedding vectors with Spark MLlib's block matrices.
 
-The centred vectors are the rows of a matrix that lies in blocks over the
-cluster.  The matrix times itself, transposed, gives the scatter of the
-dimensions.  That small matrix alone reaches Spark's driver, which finds its
-eigenvectors; a second block multiplication projects every row on them.
+Rows are cut into blocks where they lie.  The centred vectors of a block are one
+piece of a matrix spread over the cluster.  That matrix times itself, transposed,
+gives the scatter of the dimensions.  This small result alone reaches Spark's
+driver, which finds its eigenvectors; a second block multiplication projects
+every row on them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.mllib.linalg import DenseMatrix
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.operators.ordering import dense_position
 from basketry.session import saved_table
 
 COMPONENTS = 8
-BLOCK_ROWS = BLOCK_COLUMNS = 1024
-# Blocks of rows that one task multiplies and adds up.
+BLOCK_ROWS = 1024
+# Blocks that one task multiplies and adds up.
 BLOCKS_A_TASK = 32
 # Eigenvalues below this share of the largest count as zero.
 FLAT = 1e-12
@@ -34,88 +37,123 @@ class Whitening(NamedTuple):
 
     rows: DataFrame  # the input's columns and whitened ARRAY<DOUBLE>, one entry per component
     n: int
-    sums: list  # of each dimension, in the type that Spark's sum has for the entries
+    sums: list  # of each dimension; exact for whole numbers
     explained: list[float | None]  # share of the total variance per component
 
 
-def finite(vector: Column) -> Column:
-    """Whether ``vector`` holds numbers only."""
-    infinite = F.lit(float("inf"))
-    return F.coalesce(
-        F.forall(vector, lambda c: c.isNotNull() & ~F.isnan(c.cast("double")) & (F.abs(c.cast("double")) < infinite)),
-        F.lit(False),
-    )
-
-
-def usable_vectors(table: DataFrame, vector: str) -> DataFrame:
-    """Rows whose ``vector`` holds numbers only and has the most common length, of equal ones the largest."""
-    whole = table.where(finite(F.col(vector)) & (F.size(vector) > 0))
-    length = whole.groupBy(F.size(vector).alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
-    return whole.where(F.size(vector) == (length["length"] if length else 0))
-
+def row_blocks(table: DataFrame, vector: str) -> DataFrame:
+    """Up to ``BLOCK_ROWS`` rows of ``table`` in one, with their vectors side by side.
 
-def block_matrix(rows: DataFrame, vector: Column, n: int, width: int) -> BlockMatrix:
-    """The matrix with ``vector`` of each row at its ``position``."""
-    indexed = rows.select(F.col("position").alias("index"), array_to_vector(vector).alias("vector"))
-    matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(indexed, "vector"), n, width)
-    return matrix.toBlockMatrix(BLOCK_ROWS, BLOCK_COLUMNS)
+    Returns ``width`` (length of the vectors), ``n`` rows, ``sums`` of each
+    dimension, ``entries`` (bytes of 64-bit floats) and the ``rows``.  Rows
+    whose vector is null or empty, or holds nulls, NaN or infinities, are left out.
+    """
+    whole = isinstance(table.schema[vector].dataType.elementType, T.IntegralType)
+    kind = "bigint" if whole else "double"
+    block_rows = BLOCK_ROWS
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, block_rows):
+                part = batch.slice(start, block_rows)
+                widths = pc.fill_null(pc.list_value_length(part.column("vector")), 0).to_numpy()
+                flat = part.column("vector").flatten()
+                known = pc.fill_null(pc.is_finite(flat), False).to_numpy(zero_copy_only=False)
+                usable = widths > 0
+                usable[np.repeat(np.arange(len(widths)), widths)[~known]] = False
+                numbers, starts = pc.fill_null(flat, 0).to_numpy(), np.cumsum(widths) - widths
+                for width in np.unique(widths[usable]):
+                    chosen = np.flatnonzero(usable & (widths == width))
+                    entries = numbers[starts[chosen, None] + np.arange(width)]
+                    rows = part.column("row").take(pa.array(chosen))
+                    columns = [
+                        pa.array([width], pa.int32()),
+                        pa.array([len(chosen)], pa.int64()),
+                        pa.array([entries.sum(axis=0)]),
+                        pa.array([entries.astype("<f8").tobytes()], pa.binary()),
+                        pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, ["width", "n", "sums", "entries", "rows"])
+
+    row = F.struct(*(F.col(f"`{c}`") for c in table.columns))
+    given = table.select(row.alias("row"), F.col(f"`{vector}`").cast(f"array<{kind}>").alias("vector"))
+    schema = f"width int, n long, sums array<{kind}>, entries binary"
+    return given.mapInArrow(cut, T.StructType.fromDDL(schema).add("rows", T.ArrayType(given.schema["row"].dataType)))
+
+
+def centred_matrix(blocks: DataFrame, means: np.ndarray, count: int) -> BlockMatrix:
+    """The matrix of all vectors less ``means``; blocks that are not full end in rows of zeros."""
+    block_rows = BLOCK_ROWS
+
+    def piece(row: T.Row) -> tuple:
+        values = np.zeros((block_rows, len(means)))
+        values[: row.n] = np.frombuffer(row.entries, "<f8").reshape(row.n, -1) - means
+        return (row.block, 0), DenseMatrix(*values.shape, values.ravel(order="F"))
+
+    pieces = blocks.select("block", "n", "entries").rdd.map(piece)
+    return BlockMatrix(pieces, block_rows, len(means), count * block_rows, len(means))
 
 
 def scatter(matrix: BlockMatrix) -> np.ndarray:
     """The product of the transposed ``matrix`` with itself, which is as small as a row is wide."""
-    splits = -(-matrix.numRowBlocks // BLOCKS_A_TASK)
+    parts = -(-matrix.numRowBlocks // BLOCKS_A_TASK)
     # Only the JVM's own multiply takes the number of parts to sum over;
     # with one part, a single task would get all rows.
-    product = matrix.transpose()._java_matrix_wrapper.call("multiply", matrix._java_matrix_wrapper._java_model, splits)
-    return BlockMatrix(product, BLOCK_COLUMNS, BLOCK_COLUMNS).toLocalMatrix().toArray()
+    product = matrix.transpose()._java_matrix_wrapper.call("multiply", matrix._java_matrix_wrapper._java_model, parts)
+    return BlockMatrix(product, matrix.colsPerBlock, matrix.colsPerBlock).toLocalMatrix().toArray()
 
 
-def projected(matrix: BlockMatrix, weights: np.ndarray) -> DataFrame:
-    """``position, whitened``: the rows of ``matrix`` times ``weights``."""
-    spark = SparkSession.getActiveSession()
-    pieces = [
-        ((start // BLOCK_COLUMNS, 0), DenseMatrix(len(piece), piece.shape[1], piece.ravel(order="F")))
-        for start in range(0, len(weights), BLOCK_COLUMNS)
-        for piece in [weights[start : start + BLOCK_COLUMNS]]
-    ]
-    right = BlockMatrix(spark.sparkContext.parallelize(pieces, 1), BLOCK_COLUMNS, weights.shape[1], *weights.shape)
-    rows = matrix.multiply(right).toIndexedRowMatrix().rows
-    return rows.map(lambda r: (r.index, r.vector.toArray().tolist())).toDF("position long, whitened array<double>")
+def projected(matrix: BlockMatrix, weights: np.ndarray, spark: SparkSession) -> DataFrame:
+    """``block, whitened``: the rows of each block of ``matrix`` times ``weights``."""
+    right = DenseMatrix(*weights.shape, weights.ravel(order="F"))
+    right = BlockMatrix(spark.sparkContext.parallelize([((0, 0), right)], 1), *weights.shape)
+    rows = matrix.multiply(right).blocks.map(lambda b: (b[0][0], b[1].toArray().tolist()))
+    return spark.createDataFrame(rows, "block long, whitened array<array<double>>")
 
 
 def whiten(table: DataFrame, vector: str, components: int = COMPONENTS) -> Whitening:
     """Project the vectors of ``table`` on their principal components, each scaled to variance one.
 
     The rows keep all their columns and get ``whitened``, with one number for
-    each component, the one of largest variance first.  There are at most as
-    many components as dimensions; one without variance gives null.  Rows are left out
-    if their vector is null or empty, holds nulls, NaN or infinities, or differs
-    in length from most.  Repeated rows stay and count each.  An empty table has no rows.
+    each component, the one of largest variance first; it replaces a column of
+    that name.  There are at most as many components as dimensions; one without
+    variance gives null.  Rows are left out if their vector is null or empty,
+    holds nulls, NaN or infinities, or differs in length from most (of equally
+    common lengths the largest stays).  Repeated rows stay and count each.  An
+    empty table has no rows.
 
     Vectors may have some thousand dimensions: the square of that number is
     held in memory.
     """
-    usable = usable_vectors(table, vector).select(F.struct(*(F.col(f"`{c}`") for c in table.columns)).alias("row"))
-    # Any order will do: this one spreads equal rows.
-    rows = dense_position(usable.withColumn("id", F.monotonically_increasing_id()), ["id"]).select("position", "row")
-    entry = F.posexplode(f"row.{vector}").alias("at", "entry")
-    found = rows.select(entry).groupBy("at").agg(F.count("*").alias("n"), F.sum("entry").alias("sum")).orderBy("at").collect()
-    if not found:
+    spark = table.sparkSession
+    table = table.drop("whitened")
+    blocks = saved_table(row_blocks(table, vector).withColumn("id", F.monotonically_increasing_id()), "vectors")
+    width = blocks.groupBy("width").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), F.desc("width")).first()
+    if not width:
         return Whitening(table.limit(0).withColumn("whitened", F.array().cast("array<double>")), 0, [], [])
-    n, sums = found[0]["n"], [r["sum"] for r in found]
-    means = F.lit([float(s) / n for s in sums])
-    centred = F.zip_with(F.col(f"row.{vector}").cast("array<double>"), means, lambda c, mean: c - mean)
-    matrix = block_matrix(rows, centred, n, len(sums))
+    blocks, n = blocks.where(F.col("width") == width["width"]), width["n"]
+    totals = blocks.select(F.posexplode("sums").alias("at", "sum")).groupBy("at").agg(F.sum("sum").alias("sum"))
+    sums = [r["sum"] for r in totals.orderBy("at").collect()]
+    # One row for each block: multiplication deals them out by dense numbers.
+    numbers = dense_position(blocks.select("id"), ["id"], "block")
+    blocks = blocks.join(numbers, "id")
+    matrix = centred_matrix(blocks, np.array([s / n for s in sums]), numbers.count())
     covariance = scatter(matrix) / n
     values, vectors = np.linalg.eigh((covariance + covariance.T) / 2)
     largest = np.argsort(-values)[:components]
     values, vectors = values[largest], vectors[:, largest]
     varied = values > max(values[0], 0) * FLAT
     weights = np.where(varied, vectors / np.sqrt(np.where(varied, values, 1)), 0)
-    flat = F.lit([bool(v) for v in varied])
-    scaled = F.zip_with("whitened", flat, lambda value, known: F.when(known, value))
+    known = F.lit([bool(v) for v in varied])
     total = float(np.trace(covariance))
-    whole = rows.join(projected(matrix, weights), "position").select("row.*", scaled.alias("whitened"))
+    # Zeros that filled a block up have no row.
+    whole = (
+        blocks.select("block", "rows")
+        .join(projected(matrix, weights, spark), "block")
+        .select(F.inline(F.arrays_zip("rows", "whitened")))
+        .where(F.col("rows").isNotNull())
+        .select("rows.*", F.zip_with("whitened", known, lambda value, k: F.when(k, value)).alias("whitened"))
+    )
     return Whitening(whole, n, sums, [max(float(v), 0.0) / total if total > 0 else None for v in values])
 
 
@@ -136,12 +174,13 @@ LARGEST_ENTRY = float(1 << 30)
 
 
 def whole_numbers(vector: Column) -> Column:
-    """The entries of ``vector`` in steps of 1 / ``STEPS``, rounded down, plus ``OFFSET``."""
+    """The entries of ``vector`` in steps of 1 / ``STEPS``, rounded down, plus ``OFFSET``; null for no finite number."""
     limit = F.lit(LARGEST_ENTRY)
 
     def step(entry: Column) -> Column:
-        scaled = F.greatest(F.least(entry.cast("double") * STEPS, limit), -limit)
-        return F.floor(scaled).cast("long") + OFFSET
+        scaled = entry.cast("double") * STEPS
+        held = F.greatest(F.least(scaled, limit), -limit)
+        return F.when(F.abs(scaled) < float("inf"), F.floor(held) + OFFSET)
 
     return F.transform(vector, step)
 
@@ -162,8 +201,7 @@ def embeddings_whitened(spark: SparkSession, folder: str) -> DataFrame:
     from the identity matrix).
     """
     table = spark.read.parquet(f"{folder}/embeddings.parquet")
-    numbers = F.when(finite(F.col("embedding")), whole_numbers(F.col("embedding")))
-    fit = whiten(table.select("vec_id", numbers.alias("vector")), "vector")
+    fit = whiten(table.select("vec_id", whole_numbers(F.col("embedding")).alias("vector")), "vector")
     far = deviation(F.col("vector"), fit.n, fit.sums).try_cast("long")
     rows = saved_table(fit.rows.select("vec_id", far.alias("deviation"), "whitened"), "whitened")
     error = identity_error(rows, len(fit.explained)) if fit.explained else None

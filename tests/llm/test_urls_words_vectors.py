@@ -114,14 +114,14 @@ def test_whitening_matches_a_local_one(spark, monkeypatch):
     data[500:] = data[0]  # A vector that many rows share.
     odd = [None, [], [1.0] * 11, [None] * 12, [float("nan")] * 12, [float("inf")] + [1.0] * 11]
     rows = [(i % 600, v.tolist(), 1) for i, v in enumerate(data)] + [(-1, v, 1) for v in odd]
-    table = spark.createDataFrame(rows, "id long, v array<double>, position int")
+    table = spark.createDataFrame(rows, "id long, v array<double>, block int")
     fit = whitening.whiten(table, "v", 5)
     centred = data - data.mean(axis=0)
     values, vectors = np.linalg.eigh(centred.T @ centred / len(data))
     values, vectors = values[::-1][:5], vectors[:, ::-1][:, :5]
     wanted = {tuple(v): w for v, w in zip(data.tolist(), centred @ vectors / np.sqrt(values))}
     found = fit.rows.collect()
-    assert fit.n == len(found) == 700 and fit.rows.columns == ["id", "v", "position", "whitened"]
+    assert fit.n == len(found) == 700 and fit.rows.columns == ["id", "v", "block", "whitened"]
     got = np.array([r["whitened"] for r in found])
     want = np.array([wanted[tuple(r["v"])] for r in found])
     assert np.allclose(got * np.sign((got * want).sum(axis=0)), want, atol=1e-7)
