@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,7 +92,8 @@ def centred_matrix(blocks: DataFrame, means: np.ndarray, count: int) -> BlockMat
         return (row.block, 0), DenseMatrix(*values.shape, values.ravel(order="F"))
 
     pieces = blocks.select("block", "n", "entries").rdd.map(piece)
-    return BlockMatrix(pieces, block_rows, len(means), count * block_rows, len(means))
+    # Each multiplication reads the matrix three times.
+    return BlockMatrix(pieces, block_rows, len(means), count * block_rows, len(means)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def scatter(matrix: BlockMatrix) -> np.ndarray:
@@ -108,7 +110,7 @@ def projected(matrix: BlockMatrix, weights: np.ndarray, spark: SparkSession) ->
     right = DenseMatrix(*weights.shape, weights.ravel(order="F"))
     right = BlockMatrix(spark.sparkContext.parallelize([((0, 0), right)], 1), *weights.shape)
     rows = matrix.multiply(right).blocks.map(lambda b: (b[0][0], b[1].toArray().tolist()))
-    return spark.createDataFrame(rows, "block long, whitened array<array<double>>")
+    return spark.createDataFrame(rows, "block long, whitened array<array<double>>", verifySchema=False)
 
 
 def whiten(table: DataFrame, vector: str, components: int = COMPONENTS) -> Whitening:
