@@ -20,6 +20,7 @@ from basketry.plans.jobs import (
 from basketry.session import fresh_dir
 from basketry.sources.store import load_rules
 from basketry.streaming import jobs
+from basketry.streaming.itemsets import itemsets_so_far, start_itemsets
 
 ITEM_ROWS_SCHEMA = "row_id BIGINT, basket_id BIGINT, item_code STRING, qty INT, ts TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ"
 
@@ -62,6 +63,14 @@ def stream_frequent_items(spark: SparkSession, folder: str) -> DataFrame:
     return stream_frequent_items_from(spark, _table(folder, "basket_lines"))
 
 
+def stream_frequent_itemsets_from(spark: SparkSession, lines_path: str, max_files: int | None = 1) -> DataFrame:
+    """Frequent itemsets kept current over basket line files streamed from ``lines_path``, one file per batch."""
+    root = fresh_dir(spark, "stream-itemsets")
+    lines = jobs.table_stream(spark, lines_path, BASKET_LINES_SCHEMA, max_files=max_files)
+    start_itemsets(lines, f"{root}/state", f"{root}/checkpoint", JOB_MIN_SUPPORT).awaitTermination()
+    return itemsets_so_far(spark, f"{root}/state", JOB_MIN_SUPPORT)
+
+
 def stream_recommend(spark: SparkSession, folder: str) -> DataFrame:
     """Recommendations for streamed user lines against the stored mining rules."""
     root = fresh_dir(spark, "stream-recommend")
