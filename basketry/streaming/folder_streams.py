@@ -21,6 +21,7 @@ from basketry.session import fresh_dir
 from basketry.sources.store import load_rules
 from basketry.streaming import jobs
 from basketry.streaming.itemsets import itemsets_so_far, start_itemsets
+from basketry.streaming.trends import rising_products, start_late_rows, start_week_counts, week_counts
 
 ITEM_ROWS_SCHEMA = "row_id BIGINT, basket_id BIGINT, item_code STRING, qty INT, ts TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ"
 
@@ -50,6 +51,21 @@ def upsert_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_baskets_from(spark, _table(folder, "basket_items"))
 
 
+def trending_products_from(spark: SparkSession, rows_path: str, max_files: int | None = None) -> DataFrame:
+    """Each week's fastest rising products in the item rows streamed from ``rows_path``; late rows are set aside."""
+    root = fresh_dir(spark, "stream-trends")
+    rows = jobs.table_stream(spark, rows_path, ITEM_ROWS_SCHEMA, max_files)
+    late = start_late_rows(rows, f"{root}/late", f"{root}/late-checkpoint")
+    start_week_counts(rows, f"{root}/weeks", f"{root}/checkpoint").awaitTermination()
+    late.awaitTermination()
+    return rising_products(week_counts(spark, f"{root}/weeks"))
+
+
+def trending_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's fastest rising products in the streamed item rows table."""
+    return trending_products_from(spark, _table(folder, "basket_items"))
+
+
 def stream_frequent_items_from(spark: SparkSession, lines_path: str, max_files: int | None = 1) -> DataFrame:
     """Frequent items of basket line files streamed from ``lines_path``, one file per batch."""
     root = fresh_dir(spark, "stream-frequent-items")

@@ -70,6 +70,7 @@ RUNNERS = {
     "table_recommend_job": q.table_recommend_job,
     "stream_item_counts": s.stream_item_counts,
     "upsert_baskets": s.upsert_baskets,
+    "trending_products": s.trending_products,
     "stream_recommend": s.stream_recommend,
 }
 
