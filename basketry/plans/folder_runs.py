@@ -24,6 +24,7 @@ from basketry.operators import approx
 from basketry.operators.condense import closed_itemsets, essential_rules
 from basketry.operators.diff import diff_results, diff_summary, sequence
 from basketry.operators.evaluate import backtest, rules_by_period, threshold_sweep
+from basketry.operators.followups import followed_within
 from basketry.operators.learned import fit_suggestions, hits, popular_items, suggest
 from basketry.operators.mining import (
     frequent_items,
@@ -52,6 +53,7 @@ from basketry.operators.recommend import (
 )
 from basketry.operators.rules import association_rules, filter_rules, rule_candidates, sort_rules
 from basketry.operators.sequences import frequent_sequences, histories
+from basketry.operators.similar import similar_sets
 from basketry.plans.jobs import (
     JOB_MIN_CONFIDENCE,
     JOB_MIN_SUPPORT,
@@ -663,3 +665,20 @@ def learned_recommend(spark: SparkSession, folder: str) -> DataFrame:
     report = saved_table(hits(found), "suggestion-hits").first()
     logger.info("%d trials: %d hits of the model, %d of the baseline", *report)
     return found.drop("baseline")
+
+
+# ------------------------------------------------------- pairs of records and orders
+
+
+def similar_users_and_baskets(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
+    """Pairs of users, and of valid baskets, that share at least half of their items."""
+    users = similar_sets(_users(spark, folder), threshold, "user_no").withColumn("dataset", F.lit("U"))
+    baskets = similar_sets(_valid_baskets(spark, folder), threshold, "line_id").withColumn("dataset", F.lit("D"))
+    return users.unionByName(baskets).select("dataset", "left_id", "right_id", "shared", "similarity")
+
+
+def reorder_within_days(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Brands that customers order within 30 days of buying a brand."""
+    bought = customer_brands(*(read_table(spark, folder, t) for t in ("orders", "lineitem", "part")))
+    found = followed_within(bought, days, "o_custkey", "o_orderkey", "o_orderdate", "brand")
+    return found.withColumnsRenamed({"item": "brand", "later_item": "later_brand"})

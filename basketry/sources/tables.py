@@ -44,14 +44,14 @@ def order_type_baskets(lineitem: DataFrame, part: DataFrame) -> DataFrame:
 
 
 def customer_brands(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
-    """``o_custkey, o_orderdate, brand``: one row per line with a brand of each customer's orders."""
+    """``o_custkey, o_orderkey, o_orderdate, brand``: one row per line with a brand of each customer's orders."""
     brands = part.select("p_partkey", brand_number().alias("brand")).where(F.col("brand").isNotNull())
     owners = orders.select("o_orderkey", "o_custkey", "o_orderdate").where(F.col("o_custkey").isNotNull())
     lines = lineitem.select("l_orderkey", "l_partkey").where(F.col("l_partkey").isNotNull())
     return (
         lines.join(owners, lines.l_orderkey == owners.o_orderkey)
         .join(brands, lines.l_partkey == brands.p_partkey)
-        .select("o_custkey", "o_orderdate", "brand")
+        .select("o_custkey", "o_orderkey", "o_orderdate", "brand")
     )
 
 

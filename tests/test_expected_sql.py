@@ -68,6 +68,8 @@ RUNNERS = {
     "table_mine_job": q.table_mine_job,
     "table_rules_job": q.table_rules_job,
     "table_recommend_job": q.table_recommend_job,
+    "similar_users_and_baskets": q.similar_users_and_baskets,
+    "reorder_within_days": q.reorder_within_days,
     "stream_item_counts": s.stream_item_counts,
     "upsert_baskets": s.upsert_baskets,
     "trending_products": s.trending_products,
