@@ -26,6 +26,7 @@ from basketry.operators.diff import diff_results, diff_summary, sequence
 from basketry.operators.evaluate import backtest, rules_by_period, threshold_sweep
 from basketry.operators.followups import followed_within
 from basketry.operators.learned import fit_suggestions, hits, popular_items, suggest
+from basketry.operators.maximal import maximal_itemsets
 from basketry.operators.mining import (
     frequent_items,
     itemset_length_profile,
@@ -667,6 +668,11 @@ def learned_recommend(spark: SparkSession, folder: str) -> DataFrame:
     return found.drop("baseline")
 
 
+def document_word_maximal_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest word sets shared by a fifth of the documents."""
+    return maximal_itemsets(_documents(spark, folder), 0.2)
+
+
 # ------------------------------------------------------- pairs of records and orders
 
 
