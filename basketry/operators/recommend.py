@@ -132,25 +132,25 @@ class RuleIndex:
         return held.groupBy(user_id).agg(F.sort_array(F.collect_set("item")).alias("_held"))
 
     def matched(self, held: DataFrame, user_id: str, conclude: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """``conclude`` of the rows ``user_id, _held, prefix``: every antecedent prefix each user holds.
+        """``conclude`` of the rows ``user_id, prefix``: every antecedent prefix each user holds.
 
-        Only what ``conclude`` returns is written; the wide rows that carry the
-        user's items are released once it is.
+        Only what ``conclude`` returns is written; the rows of the walk, which
+        carry no more of a user's items than can still follow, are released once it is.
         """
         tree = maybe_broadcast(self.prefixes, self.n_entries, self.broadcast_limit)
-        rows = held.select(user_id, "_held", F.inline(_split_at_each("_held")))
+        rows = held.select(user_id, F.inline(_split_at_each("_held")))
         rows, n_rows = materialize(rows.join(tree, "prefix", "left_semi"))
         found = [rows]
         for depth in range(2, self.max_len + 1):
             if n_rows == 0:
                 break
-            grown = rows.where(F.size("tail") > 0).select(user_id, "_held", F.inline(_extend_prefix()))
+            grown = rows.where(F.size("tail") > 0).select(user_id, F.inline(_extend_prefix()))
             grown = grown.join(tree, "prefix", "left_semi")
             if depth % CHECKPOINT_EVERY == 0:
                 grown = cut_lineage(grown)
             rows, n_rows = materialize(grown)
             found.append(rows)
-        result = cut_lineage(conclude(reduce(DataFrame.unionByName, found).select(user_id, "_held", "prefix")))
+        result = cut_lineage(conclude(reduce(DataFrame.unionByName, found).select(user_id, "prefix")))
         for frame in found:
             frame.unpersist()
         return result
@@ -162,6 +162,7 @@ class RuleIndex:
             held,
             user_id,
             lambda found: found.join(rules, found.prefix == rules.antecedent)
+            .join(held, user_id)
             .where(~F.array_contains(F.col("_held"), F.col("consequent")))
             .select(user_id, "antecedent", "consequent", "confidence"),
         )
@@ -176,6 +177,7 @@ class RuleIndex:
             held,
             user_id,
             lambda found: found.join(ranked, found.prefix == ranked.antecedent)
+            .join(held, user_id)
             .select(user_id, first_allowed["pref"].alias("pref"))
             .where(F.col("pref").isNotNull())
             .groupBy(user_id)
