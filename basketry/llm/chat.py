@@ -59,7 +59,9 @@ def format_windows(
     then hold less than they could.  Turns
     follow each other by ``turn``, then role, then text, nulls first; a null
     role or text is empty.  A turn that exceeds the budget alone has a window
-    of its own, whole.  History is repeated only as far as the budget allows.
+    of its own, whole; no other window exceeds it.  The system turn is repeated
+    where it fits, unless it takes more than half of the budget, and history as
+    far as the budget then allows.
 
     Returns one row per window: ``conv_id``, ``window`` (0, 1, ...), ``text``,
     ``n_repeated`` (leading turns repeated from earlier windows), ``n_tokens``
@@ -88,8 +90,7 @@ def format_windows(
     # The first turn, if it is a system turn, is repeated in every later window.
     first = F.first(F.when(F.col("role") == "system", F.struct("piece", "tokens"))).over(so_far)
     placed = placed.withColumn("system", first)
-    system_tokens = F.coalesce(F.col("system.tokens"), F.lit(0))
-    room = F.greatest(F.lit(budget) - system_tokens, F.lit(1))
+    room = F.lit(budget) - F.when(_repeatable(budget), F.col("system.tokens")).otherwise(0)
     # Half of the room per stretch of the running sum: the last turn of a
     # stretch reaches at most another half beyond it.  Longer turns stand alone.
     long = F.col("tokens") * 2 > room
@@ -112,25 +113,30 @@ def format_windows(
     windows = placed.groupBy("conv_id", "window").agg(
         F.array_sort(F.collect_list(new)).alias("new"),
         F.max("system").alias("system"),
-        F.max("room").alias("room"),
         F.max("history").alias("history"),
     )
-    return _written(windows)
+    return _written(windows, budget)
+
+
+def _repeatable(budget: int) -> Column:
+    """Whether there is a system turn that leaves room for others; null without one."""
+    return F.col("system.tokens") * 2 <= budget
 
 
 def _total(turns: Column) -> Column:
     return F.aggregate(turns, F.lit(0).cast("long"), lambda total, t: total + t["tokens"])
 
 
-def _written(windows: DataFrame) -> DataFrame:
+def _written(windows: DataFrame, budget: int) -> DataFrame:
     """Join the turns of each window to its text and mark the new assistant texts."""
     none = F.expr("array()").cast("array<struct<piece:string,tokens:bigint>>")
-    free = F.col("room") - _total(F.col("new"))
+    left = F.lit(budget) - _total(F.col("new"))
+    with_system = (F.col("window") > 0) & _repeatable(budget) & (F.col("system.tokens") <= left)
+    free = left - F.when(with_system, F.col("system.tokens")).otherwise(0)
     history = F.coalesce("history", none)
     # Take history from its end for as long as it fits.
     fitting = F.filter(history, lambda t, i: _total(F.slice(history, i + 1, F.size(history))) <= free)
-    later = (F.col("window") > 0) & F.col("system").isNotNull()
-    repeated = F.concat(F.when(later, F.array(F.col("system"))).otherwise(none), fitting)
+    repeated = F.concat(F.when(with_system, F.array(F.col("system"))).otherwise(none), fitting)
     joined = windows.withColumn("repeated", repeated)
     lead = F.array_join(F.transform("repeated", lambda t: t["piece"]), "")
     begin = F.struct(F.char_length(lead).cast("long").alias("at"), F.expr("array()").cast("array<struct<start:bigint,length:bigint>>").alias("spans"))
@@ -176,9 +182,12 @@ def read_windows(windows: DataFrame) -> DataFrame:
 
 
 def counted_turns(turns: DataFrame, ranks_file: str) -> DataFrame:
-    """Add ``n_tokens`` to ``turns``: what each turn costs in a window, markers as plain text."""
-    written = turns.withColumn("written", written_turn(F.col("role"), F.col("text")))
-    return with_token_counts(written, "written", ranks_file).drop("written")
+    """Add ``n_tokens`` to ``turns``: what each turn costs in a window, markers as plain text.
+
+    It replaces a column of that name; all others stay.
+    """
+    written = turns.withColumn("_written", written_turn(F.col("role"), F.col("text")))
+    return with_token_counts(written, "_written", ranks_file).drop("_written")
 
 
 def conversation_digests(turns: DataFrame, tokens: Column | None = None) -> DataFrame:

@@ -70,7 +70,10 @@ def _pieces(text: Column) -> Column:
 
 
 def with_token_counts(df: DataFrame, text_col: str, ranks_file: str) -> DataFrame:
-    """Add ``n_tokens``, the token count of ``text_col``; null and empty texts have none."""
+    """Add ``n_tokens``, the token count of ``text_col``; null and empty texts have none.
+
+    It replaces a column of that name; all others stay.
+    """
     vocabulary = _vocabulary(df.sparkSession, ranks_file)
     tokens = F.broadcast(vocabulary.select(F.col("token").alias("piece")))
 
@@ -93,7 +96,7 @@ def with_token_counts(df: DataFrame, text_col: str, ranks_file: str) -> DataFram
     )
     counted = F.coalesce(F.size(_pieces(F.col(text_col))), F.lit(0)) + F.coalesce("more", F.lit(0))
     return (
-        df.withColumn("digest", digest(text_col))
-        .join(more, "digest", "left")
-        .select(*df.columns, F.when(F.col(text_col).isNull(), 0).otherwise(counted).cast("long").alias("n_tokens"))
+        df.withColumn("_digest", digest(text_col))
+        .join(more.withColumnRenamed("digest", "_digest"), "_digest", "left")
+        .select(*(c for c in df.columns if c != "n_tokens"), F.when(F.col(text_col).isNull(), 0).otherwise(counted).cast("long").alias("n_tokens"))
     )

@@ -85,6 +85,27 @@ def test_windows_fit_the_budget_in_counted_tokens(spark):
     assert max(len(ids) // 4 for ids in bpe.encode_texts(plain, encoder)) <= 700
 
 
+@pytest.mark.parametrize("system", [10, 400, 600, 1500])
+def test_a_long_system_turn_overfills_no_window(spark, system):
+    rng = random.Random(system)
+    # Made-up turns that state their own token counts.
+    sizes = [system] + [rng.choice([5, 50, 300, 700, 990]) for _ in range(60)]
+    rows = [(1, i, "system" if i == 0 else "assistant", f"turn {i}", n) for i, n in enumerate(sizes)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, size long")
+    windows = chat.read_windows(chat.format_windows(turns, budget=1000, tokens=F.col("size"))).orderBy("window").collect()
+    assert [t["text"] for w in windows for t in w["turns"]] == [f"turn {i}" for i in range(61)]
+    assert all(w["n_tokens"] <= 1000 or w["turns"][0]["text"] == "turn 0" and len(w["turns"]) == 1 for w in windows)
+    # A system turn that fits beside the new turns is repeated.
+    assert any("turn 0<" in w["text"] for w in windows[1:]) == (system <= 500)
+
+
+def test_token_counts_keep_columns_with_their_names(spark):
+    turns = spark.createDataFrame([("user", "hi", "a", "b", 9)], "role string, text string, digest string, written string, n_tokens long")
+    found = chat.counted_turns(turns, bpe.ranks_path())
+    assert found.columns == ["role", "text", "digest", "written", "n_tokens"]
+    assert tuple(found.first())[2:4] == ("a", "b") and found.first()["n_tokens"] != 9
+
+
 def test_column_functions_count_tokens_of_long_pieces(spark):
     texts = [None, "", " ", *(("whtionntt" * 9)[:n] for n in range(55, 70))]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] * 2, "id long, text string")
