@@ -45,6 +45,7 @@ from basketry.operators.profile import (
     raw_token_histogram,
     segment_users,
 )
+from basketry.operators.ranked_sets import high_value_sets, top_itemsets
 from basketry.operators.recommend import (
     applicable_consequents,
     match_rules,
@@ -70,6 +71,7 @@ from basketry.session import cut_lineage, fresh_dir, read_table, saved_table
 from basketry.sources.lines import read_baskets, read_users, validate_baskets, validate_users, well_formed_lines
 from basketry.sources.store import load_model, load_rules, save_model, save_quarantine, save_rules
 from basketry.sources.tables import (
+    brand_number,
     customer_brand_baskets,
     customer_brands,
     document_word_baskets,
@@ -673,6 +675,18 @@ def document_word_maximal_sets(spark: SparkSession, folder: str) -> DataFrame:
     return maximal_itemsets(_documents(spark, folder), 0.2)
 
 
+def top_basket_itemsets(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The 100 item combinations that most baskets hold, without a minimum support."""
+    return top_itemsets(_valid_baskets(spark, folder), k)
+
+
+def high_value_brand_sets(spark: SparkSession, folder: str, min_share: float = 0.003) -> DataFrame:
+    """Brand sets that bring in at least 0.3% of all revenue when bought together in an order."""
+    brands = read_table(spark, folder, "part").select("p_partkey", brand_number().alias("brand"))
+    lines = read_table(spark, folder, "lineitem").select("l_orderkey", F.col("l_partkey").alias("p_partkey"), "l_extendedprice")
+    return high_value_sets(lines.join(brands, "p_partkey"), min_share, "l_orderkey", "brand", "l_extendedprice")
+
+
 # ------------------------------------------------------- pairs of records and orders
 
 

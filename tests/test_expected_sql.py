@@ -70,6 +70,7 @@ RUNNERS = {
     "table_recommend_job": q.table_recommend_job,
     "similar_users_and_baskets": q.similar_users_and_baskets,
     "reorder_within_days": q.reorder_within_days,
+    "high_value_brand_sets": q.high_value_brand_sets,
     "stream_item_counts": s.stream_item_counts,
     "upsert_baskets": s.upsert_baskets,
     "trending_products": s.trending_products,
