@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from basketry.functions.formats import display_itemset, display_rule, export_rule, join_items
 from basketry.operators import approx
+from basketry.operators.communities import communities, item_links
 from basketry.operators.condense import closed_itemsets, essential_rules
 from basketry.operators.diff import diff_results, diff_summary, sequence
 from basketry.operators.evaluate import backtest, rules_by_period, threshold_sweep
@@ -687,6 +688,12 @@ def high_value_brand_sets(spark: SparkSession, folder: str, min_share: float = 0
     return high_value_sets(lines.join(brands, "p_partkey"), min_share, "l_orderkey", "brand", "l_extendedprice")
 
 
+def product_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that are bought together more than chance explains, in groups."""
+    baskets = item_row_baskets(read_table(spark, folder, "basket_items"))
+    return communities(item_links(baskets)).withColumnRenamed("item", "item_code")
+
+
 # ------------------------------------------------------- pairs of records and orders
 
 
