@@ -56,7 +56,9 @@ from basketry.operators.recommend import (
 )
 from basketry.operators.rules import association_rules, filter_rules, rule_candidates, sort_rules
 from basketry.operators.sequences import frequent_sequences, histories
+from basketry.operators.shortlist import rule_shortlist
 from basketry.operators.similar import similar_sets
+from basketry.operators.walks import walk_scores, walk_suggestions
 from basketry.plans.jobs import (
     JOB_MIN_CONFIDENCE,
     JOB_MIN_SUPPORT,
@@ -68,6 +70,7 @@ from basketry.plans.jobs import (
     recommend_job,
     report_lines,
 )
+from basketry.plans.monthly import refresh_months
 from basketry.session import cut_lineage, fresh_dir, read_table, saved_table
 from basketry.sources.lines import read_baskets, read_users, validate_baskets, validate_users, well_formed_lines
 from basketry.sources.store import load_model, load_rules, save_model, save_quarantine, save_rules
@@ -671,6 +674,36 @@ def learned_recommend(spark: SparkSession, folder: str) -> DataFrame:
     return found.drop("baseline")
 
 
+def walk_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """The popular product that random walks find missing when one is hidden from a later basket.
+
+    A report of the hits, next to those of the rules on the same trials, is
+    stored and logged.
+    """
+    earlier, later = _earlier_and_later(spark, folder)
+    popular = popular_items(earlier, JOB_MIN_SUPPORT)
+    if not popular:
+        return later.selectExpr("basket_id", "'' AS hidden", "'' AS suggested", "0D AS score").limit(0)
+    scores = walk_scores(earlier, "basket_id", popular)
+    found = saved_table(walk_suggestions(later, "basket_id", popular, scores), "walk-suggestions")
+    by_rules = backtest(earlier, later, "basket_id", JOB_MIN_SUPPORT, JOB_MIN_CONFIDENCE).where(F.col("item").isin(popular))
+    trials, hit = found.agg(F.count(F.lit(1)), F.count_if(F.col("suggested") == F.col("hidden"))).first()
+    counts = (trials, hit, by_rules.agg(F.sum("hits")).first()[0] or 0)
+    saved_table(spark.createDataFrame([counts], "trials long, hits long, rule_hits long"), "walk-hits")
+    logger.info("%d trials: %d hits of the walks, %d of the rules", *counts)
+    return found
+
+
+def job_rule_shortlist(spark: SparkSession, folder: str) -> DataFrame:
+    """The few stored rules that together serve every user some rule serves, in picking order."""
+    return rule_shortlist(_users(spark, folder), _job_rules(spark, folder), "user_no")
+
+
+def monthly_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each basket's suggestion from the product rules that its month began with."""
+    return refresh_months(_item_rows(spark, folder), fresh_dir(spark, "monthly"), JOB_MIN_SUPPORT, JOB_MIN_CONFIDENCE)
+
+
 def document_word_maximal_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The largest word sets shared by a fifth of the documents."""
     return maximal_itemsets(_documents(spark, folder), 0.2)
