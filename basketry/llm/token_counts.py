@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.shared_files import open_to_read
+from basketry.llm.shared_files import open_to_read, storage_uri
 from basketry.session import saved_table
 
 BLOCK_TOKENS = 4 << 20
@@ -34,6 +34,7 @@ def token_counts(
     enclose a document of no tokens.  Tokens after the last separator are a
     document that is not closed; empty files have no documents.
     """
+    storage_uri(folder)  # Fails here rather than in the tasks.
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path", "length")
     step = block_tokens * token_bytes
     blocks = files.where("length > 0").select(

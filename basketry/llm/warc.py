@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.shared_files import open_to_read, open_to_write
+from basketry.llm.shared_files import open_to_read, open_to_write, storage_uri
 from basketry.session import fresh_dir, saved_table
 
 # Shorter payloads are always stored: a revisit record would not save space.
@@ -33,7 +33,7 @@ ARCHIVE_BYTES = 1 << 30
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
 
 INDEX = "archive string, offset long, length long, url string, digest string, page_id long"
-RECORDS = "page_id long, url string, record_type string, refers_to long, payload binary"
+RECORDS = "page_id long, url string, record_type string, refers_to long, digest string, payload binary"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -63,8 +63,8 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return gzip.compress(raw, compresslevel=1, mtime=0), digest
 
 
-def parse(raw: bytes) -> tuple[int | None, str | None, str, int | None, bytes]:
-    """Page id, URL, type, referred page and payload of one compressed record."""
+def parse(raw: bytes) -> tuple[int | None, str | None, str, int | None, str, bytes]:
+    """Page id, URL, type, referred page, payload digest (hex) and payload of one compressed record."""
     head, _, rest = gzip.decompress(raw).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[: int(fields["Content-Length"])]
@@ -74,6 +74,7 @@ def parse(raw: bytes) -> tuple[int | None, str | None, str, int | None, bytes]:
         fields.get("WARC-Target-URI"),
         fields["WARC-Type"],
         number(fields.get("WARC-Refers-To")),
+        base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
         block.partition(b"\r\n\r\n")[2],
     )
 
@@ -87,6 +88,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     ``html`` is an empty payload; rows that repeat the largest id are each
     stored.  An empty table gives an empty index.
     """
+    storage_uri(folder)  # Fails here rather than in the tasks.
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), html.alias("html")).withColumn(
         "sha", F.when((F.octet_length("html") >= MIN_SHARED_BYTES) & F.col("page_id").isNotNull(), F.sha1(F.col("html").cast("binary")))
@@ -136,7 +138,8 @@ def read_records(index: DataFrame) -> DataFrame:
     """Read the records of the given index rows.
 
     Returns ``page_id``, ``url``, ``record_type`` (response or revisit),
-    ``refers_to`` and ``payload`` (empty for revisits).
+    ``refers_to``, ``digest`` (of the full payload, lower-case hex SHA-1) and
+    ``payload`` (empty for revisits).
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,25 +174,28 @@ def stored_payloads(records: DataFrame) -> DataFrame:
     """Size and digest of every record's full payload, that of revisits taken from the page they refer to.
 
     Returns ``page_id``, ``payload_bytes``, ``payload_digest`` (lower-case hex
-    SHA-1), ``record_type`` and ``refers_to``.
+    SHA-1), ``record_type`` and ``refers_to``.  Where pages share an id but not
+    a payload, a revisit takes that with the digest it names.
     """
+    stored = F.col("record_type") == "response"
     measured = saved_table(
         records.select(
             "page_id",
             F.octet_length("payload").cast("long").alias("payload_bytes"),
-            F.sha1("payload").alias("payload_digest"),
+            # That of a stored payload is taken anew; a revisit has only the one it names.
+            F.when(stored, F.sha1("payload")).otherwise(F.col("digest")).alias("payload_digest"),
             "record_type",
             "refers_to",
         ),
         "payloads",
     )
-    own = measured.where("record_type = 'response'")
-    # Only pages that are referred to; they are shared payloads, so one row per id is enough.
-    shared = own.where(F.col("payload_bytes") >= MIN_SHARED_BYTES).groupBy(F.col("page_id").alias("refers_to")).agg(
-        F.max(F.struct("payload_bytes", "payload_digest")).alias("payload")
+    own = measured.where(stored)
+    # Only pages that are referred to; they are shared payloads, so one row per id and digest is enough.
+    shared = own.where(F.col("payload_bytes") >= MIN_SHARED_BYTES).groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(
+        F.max("payload_bytes").alias("payload_bytes")
     )
-    again = measured.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(shared, "refers_to")
-    return own.unionByName(again.select("page_id", "payload.*", "record_type", "refers_to"))
+    again = measured.where(~stored).drop("payload_bytes").join(shared, ["refers_to", "payload_digest"])
+    return own.unionByName(again)
 
 
 def pages_through_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, chat, native_counts, sharding, token_counts, warc
+from basketry.llm import batches, bpe, chat, native_counts, sharding, shared_files, token_counts, warc
 
 
 def test_pages_come_back_from_archives(spark, tmp_path):
@@ -31,6 +32,34 @@ def test_pages_come_back_from_archives(spark, tmp_path):
     assert warc.write_archives(pages.limit(0), f"{tmp_path}/none").count() == 0
 
 
+def test_revisits_take_the_payload_they_name_where_ids_repeat(spark, tmp_path):
+    rows = [(5, "u", "a" * 1500), (5, "u", "b" * 2500), (1, "u", "a" * 1500), (2, "u", "b" * 2500)]
+    index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/archives")
+    found = warc.stored_payloads(warc.read_records(index)).collect()
+    assert sorted((r["page_id"], r["payload_bytes"], r["refers_to"] or 0) for r in found) == [(1, 1500, 5), (2, 2500, 5), (5, 1500, 0), (5, 2500, 0)]
+    digests = {r["payload_bytes"]: r["payload_digest"] for r in found}
+    assert digests == {n: hashlib.sha1(c * n).hexdigest() for c, n in ((b"a", 1500), (b"b", 2500))}
+
+
+def test_storages_are_named_as_tasks_know_them(spark):
+    same = ["/a/b:c", "file:/a", "hdfs://host:1/a", "s3://b/a"]
+    assert [shared_files.storage_uri(u) for u in same] == same
+    assert shared_files.storage_uri("s3a://bucket/a") == "s3://bucket/a"
+    with pytest.raises(ValueError, match="dbfs"):
+        warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), "dbfs:/archives")
+    with pytest.raises(ValueError, match="wasbs"):
+        token_counts.token_counts(spark, "wasbs://c@host/tokens", separator=0)
+
+
+def test_slices_are_bounded_in_rows_and_bytes(monkeypatch):
+    monkeypatch.setattr(batches, "SLICE_BYTES", 10)
+    monkeypatch.setattr(batches, "SLICE_ROWS", 3)
+    texts = ["aaaa", "bbbbbb", "c", "d" * 50, None, "", "é", "x", "y" * 11, "y" * 11]
+    cut = [s.column("t").to_pylist() for s in batches.slices(pa.record_batch({"t": texts, "n": list(range(10))}), ["t", "n"])]
+    assert cut == [["aaaa", "bbbbbb"], ["c"], ["d" * 50], [None, "", "é"], ["x"], ["y" * 11], ["y" * 11]]
+    assert list(batches.slices(pa.record_batch({"t": pa.array([], pa.string())}), ["t"])) == []
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_token_counts_do_not_depend_on_blocks(spark, tmp_path, block):
     files = {"a": [[1, 2, 3], [], [4]], "b": [[5] * 10], "c": [], "d": [[], []]}
