@@ -57,6 +57,7 @@ from basketry.operators.recommend import (
 from basketry.operators.rules import association_rules, filter_rules, rule_candidates, sort_rules
 from basketry.operators.sequences import frequent_sequences, histories
 from basketry.operators.shortlist import rule_shortlist
+from basketry.operators.significance import rule_significance
 from basketry.operators.similar import similar_sets
 from basketry.operators.walks import walk_scores, walk_suggestions
 from basketry.plans.jobs import (
@@ -699,6 +700,13 @@ def job_rule_shortlist(spark: SparkSession, folder: str) -> DataFrame:
     return rule_shortlist(_users(spark, folder), _job_rules(spark, folder), "user_no")
 
 
+def job_rule_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rules with the count that chance explains, and whether they exceed it."""
+    baskets = _valid_baskets(spark, folder)
+    itemsets = mine(baskets, JOB_MIN_SUPPORT).itemsets
+    return rule_significance(baskets, association_rules(itemsets, JOB_MIN_CONFIDENCE), itemsets)
+
+
 def monthly_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     """Each basket's suggestion from the product rules that its month began with."""
     return refresh_months(_item_rows(spark, folder), fresh_dir(spark, "monthly"), JOB_MIN_SUPPORT, JOB_MIN_CONFIDENCE)
