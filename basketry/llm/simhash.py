@@ -114,7 +114,9 @@ def close_pairs(
     parts = F.ceil(F.col("n") / chunk_members).cast("int")
     own = F.pmod(F.xxhash64("fp"), parts).cast("int")
     units = (
-        members.join(crowded, "cell")
+        # Spark takes the cell rows for as few bytes as the fingerprints they come
+        # from; without the hint it may broadcast all of them through its driver.
+        members.hint("merge").join(crowded, "cell")
         .select("fp", "cell", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
         .select("fp", F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
     )

@@ -95,6 +95,13 @@ def test_crowded_cells_are_cut_without_losing_links(spark):
     assert reached == set(values)
 
 
+def test_cell_rows_are_not_broadcast(spark):
+    # A fingerprint has 70 cell rows, which Spark takes for as small as the fingerprint itself.
+    links = simhash.close_pairs(spark.range(50).select(F.col("id").alias("fp")))
+    assert links.count() == len({(r["a"], r["b"]) for r in links.collect()})
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_models_rank_held_out_rows(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
