@@ -8,6 +8,8 @@ the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.plans.jobs import (
@@ -26,6 +28,17 @@ from basketry.streaming.trends import rising_products, start_late_rows, start_we
 ITEM_ROWS_SCHEMA = "row_id BIGINT, basket_id BIGINT, item_code STRING, qty INT, ts TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ"
 
 
+# A batch takes some seconds however few lines it brings, so the files that
+# wait when a stream starts are taken in about this many batches at most.
+BACKLOG_BATCHES = 8
+
+
+def files_per_batch(spark: SparkSession, lines_path: str) -> int:
+    """Files that a batch takes: one while few wait in ``lines_path``, an equal share of many."""
+    waiting = len(spark.read.schema(BASKET_LINES_SCHEMA).parquet(lines_path).inputFiles())
+    return max(1, math.ceil(waiting / BACKLOG_BATCHES))
+
+
 def _table(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -66,10 +79,10 @@ def trending_products(spark: SparkSession, folder: str) -> DataFrame:
     return trending_products_from(spark, _table(folder, "basket_items"))
 
 
-def stream_frequent_items_from(spark: SparkSession, lines_path: str, max_files: int | None = 1) -> DataFrame:
-    """Frequent items of basket line files streamed from ``lines_path``, one file per batch."""
+def stream_frequent_items_from(spark: SparkSession, lines_path: str, max_files: int | None = None) -> DataFrame:
+    """Frequent items of basket line files streamed from ``lines_path``, ``max_files`` per batch (default: see :func:`files_per_batch`)."""
     root = fresh_dir(spark, "stream-frequent-items")
-    lines = jobs.table_stream(spark, lines_path, BASKET_LINES_SCHEMA, max_files=max_files)
+    lines = jobs.table_stream(spark, lines_path, BASKET_LINES_SCHEMA, max_files or files_per_batch(spark, lines_path))
     jobs.start_frequent_items(lines, f"{root}/state", f"{root}/checkpoint").awaitTermination()
     return jobs.frequent_items_so_far(spark, f"{root}/state", JOB_MIN_SUPPORT)
 
@@ -79,10 +92,10 @@ def stream_frequent_items(spark: SparkSession, folder: str) -> DataFrame:
     return stream_frequent_items_from(spark, _table(folder, "basket_lines"))
 
 
-def stream_frequent_itemsets_from(spark: SparkSession, lines_path: str, max_files: int | None = 1) -> DataFrame:
-    """Frequent itemsets kept current over basket line files streamed from ``lines_path``, one file per batch."""
+def stream_frequent_itemsets_from(spark: SparkSession, lines_path: str, max_files: int | None = None) -> DataFrame:
+    """Frequent itemsets kept current over basket line files streamed from ``lines_path``, ``max_files`` per batch (default: see :func:`files_per_batch`)."""
     root = fresh_dir(spark, "stream-itemsets")
-    lines = jobs.table_stream(spark, lines_path, BASKET_LINES_SCHEMA, max_files=max_files)
+    lines = jobs.table_stream(spark, lines_path, BASKET_LINES_SCHEMA, max_files or files_per_batch(spark, lines_path))
     start_itemsets(lines, f"{root}/state", f"{root}/checkpoint", JOB_MIN_SUPPORT).awaitTermination()
     return itemsets_so_far(spark, f"{root}/state", JOB_MIN_SUPPORT)
 

@@ -10,7 +10,7 @@ from basketry.operators.incremental import updated_itemsets
 from basketry.operators.mining import item_counts, min_count_for, mine
 from basketry.plans.jobs import BASKET_LINES_SCHEMA
 from basketry.session import cut_lineage, fresh_dir
-from basketry.streaming import itemsets, jobs
+from basketry.streaming import folder_streams, itemsets, jobs
 from tests.compare import assert_same_rows
 
 
@@ -77,3 +77,15 @@ def test_a_batch_run_twice_counts_once(spark):
         update(spark.createDataFrame(rows, BASKET_LINES_SCHEMA), number)
     found = itemsets.itemsets_so_far(spark, state, 0.3).collect()
     assert_same_rows([tuple(r) for r in found], [([1], 80), ([2], 40), ([3], 40), ([1, 2], 40), ([1, 3], 40)])
+
+
+def test_a_long_backlog_takes_few_batches(spark):
+    # Made-up basket files: one batch each while they are few, shared batches once many wait.
+    source = fresh_dir(spark, "many-files")
+    rows = spark.range(40).selectExpr("id AS line_id", "'made-up' AS file_name", "id AS line_no", "'1 2' AS line")
+    rows.repartition(3).write.parquet(f"{source}/few")
+    assert folder_streams.files_per_batch(spark, f"{source}/few") == 1
+    rows.repartition(40, "line_id").write.option("maxRecordsPerFile", 1).parquet(f"{source}/many")
+    assert folder_streams.files_per_batch(spark, f"{source}/many") == 5
+    found = folder_streams.stream_frequent_items_from(spark, f"{source}/many")
+    assert_same_rows([tuple(r) for r in found.collect()], [(1, 40), (2, 40)])
