@@ -13,6 +13,9 @@ sets are frequent now:
 
 With no kept sets, every frequent item has just crossed, and the second step is
 an ordinary level-wise search over all baskets.
+
+Steps in between are written as tables.  Most are small, and a table is read back
+in as few tasks as its size needs, while a cached one keeps all shuffle partitions.
 """
 
 from __future__ import annotations
@@ -20,12 +23,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.mining import _extend, _first_level, _reduce_baskets
-from basketry.session import CHECKPOINT_EVERY, cut_lineage, maybe_broadcast
+from basketry.session import maybe_broadcast, saved_table
 
 
 def _without_each(items: str) -> Column:
@@ -52,13 +54,10 @@ def counted_extensions(rows: DataFrame, grows: Callable[[DataFrame], DataFrame])
     ``grows`` adds a boolean column ``grows`` to the counts of a level; only
     prefixes for which it is true are extended further.
     """
-    levels, kept, depth = [], [], 0
+    levels = []
     while True:
-        depth += 1
         counts = rows.select("w", "prefix", F.explode("tail").alias("_next")).groupBy("prefix", "_next").agg(F.sum("w").alias("freq"))
-        level = grows(counts.select(F.concat("prefix", F.array("_next")).alias("prefix"), "freq")).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        level = saved_table(grows(counts.select(F.concat("prefix", F.array("_next")).alias("prefix"), "freq")), "level")
         levels.append(level)
         n_growing = level.agg(F.count_if("grows")).first()[0]
         if not n_growing:
@@ -69,23 +68,17 @@ def counted_extensions(rows: DataFrame, grows: Callable[[DataFrame], DataFrame])
             .groupBy(parent.alias("_parent"))
             .agg(F.collect_list(F.element_at("prefix", -1)).alias("_siblings"))
         )
-        rows = (
+        rows = saved_table(
             _extend(rows)
             .where(F.size("tail") > 0)
             .withColumn("_parent", parent)
             .join(maybe_broadcast(siblings, n_growing), "_parent")
             .where(F.array_contains("_siblings", F.element_at("prefix", -1)))
             .select("prefix", F.array_intersect("tail", "_siblings").alias("tail"), "w")
-            .where(F.size("tail") > 0)
+            .where(F.size("tail") > 0),
+            "extended",
         )
-        if depth % CHECKPOINT_EVERY == 0:
-            rows = cut_lineage(rows)
-        else:
-            kept.append(rows := rows.persist(StorageLevel.MEMORY_AND_DISK))
-    found = cut_lineage(reduce(DataFrame.unionByName, levels).select("prefix", "freq"))
-    for frame in [*levels, *kept]:
-        frame.unpersist()
-    return found
+    return reduce(DataFrame.unionByName, levels).select("prefix", "freq")
 
 
 def _rows_from(shapes: DataFrame, starts: DataFrame, n_starts: int) -> DataFrame:
@@ -120,9 +113,9 @@ def updated_itemsets(
     ``min_count`` baskets.  Baskets must not repeat an item.
     """
     threshold = max(int(min_count), 1)
-    old = cut_lineage(kept.where("frequent").select("items"))
+    old = saved_table(kept.where("frequent").select("items"), "old-sets")
     old_singles = old.where(F.size("items") == 1).select(F.col("items")[0].alias("item"))
-    singles = cut_lineage(item_counts.where(F.col("freq") >= threshold).select("item", "freq"))
+    singles = saved_table(item_counts.where(F.col("freq") >= threshold).select("item", "freq"), "single-items")
     known = kept.where(F.size("items") > 1).select("items", "freq")
     n_old, n_old_singles, n_singles = old.count(), old_singles.count(), singles.count()
     if n_old_singles:
@@ -136,17 +129,17 @@ def updated_itemsets(
         # A set without a count had no basket so far, if all its subsets were frequent.
         unseen = closed_below(in_added.join(known, "items", "left_anti"), old)
         more = in_added.join(known, "items", "left_semi").unionByName(unseen)
-        known = cut_lineage(known.unionByName(more).groupBy("items").agg(F.sum("freq").alias("freq")))
+        known = saved_table(known.unionByName(more).groupBy("items").agg(F.sum("freq").alias("freq")), "known-sets")
     single_sets = singles.select(F.array("item").alias("items"), "freq")
     now = single_sets.unionByName(known)
-    crossed = cut_lineage(now.where(F.col("freq") >= threshold).select("items").join(old, "items", "left_anti"))
+    crossed = saved_table(now.where(F.col("freq") >= threshold).select("items").join(old, "items", "left_anti"), "crossed-sets")
     n_crossed = crossed.count()
     if n_crossed:
-        shapes = cut_lineage(_reduce_baskets(baskets, singles, n_singles))
+        shapes = saved_table(_reduce_baskets(baskets, singles, n_singles), "basket-shapes")
         opened = counted_extensions(
             _rows_from(shapes, crossed, n_crossed), lambda counts: counts.withColumn("grows", F.col("freq") >= threshold)
         )
         now = now.unionByName(opened.select(F.sort_array("prefix").alias("items"), "freq").distinct())
-    frequent = cut_lineage(now.where(F.col("freq") >= threshold))
+    frequent = saved_table(now.where(F.col("freq") >= threshold), "frequent-sets")
     border = closed_below(now.where((F.col("freq") < threshold) & (F.size("items") > 1)), frequent)
     return frequent.withColumn("frequent", F.lit(True)).unionByName(border.withColumn("frequent", F.lit(False)))

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from basketry.operators.incremental import updated_itemsets
+from basketry.operators.incremental import counted_extensions, updated_itemsets
 from basketry.operators.mining import item_counts, min_count_for, mine
 from basketry.plans.jobs import BASKET_LINES_SCHEMA
 from basketry.session import cut_lineage, fresh_dir
@@ -89,3 +89,11 @@ def test_a_long_backlog_takes_few_batches(spark):
     assert folder_streams.files_per_batch(spark, f"{source}/many") == 5
     found = folder_streams.stream_frequent_items_from(spark, f"{source}/many")
     assert_same_rows([tuple(r) for r in found.collect()], [(1, 40), (2, 40)])
+
+
+def test_small_levels_are_read_back_in_few_tasks(spark):
+    rows = spark.createDataFrame([([1], [2, 3], 10)], "prefix array<int>, tail array<int>, w long")
+    found = counted_extensions(rows, lambda counts: counts.withColumn("grows", F.col("freq") >= 10))
+    assert_same_rows([tuple(r) for r in found.collect()], [([1, 2], 10), ([1, 3], 10), ([1, 2, 3], 10)])
+    # One task for each level, not one for each shuffle partition.
+    assert found.rdd.getNumPartitions() <= 3
