@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from basketry.operators.followups import followed_within
-from basketry.operators.similar import similar_sets
+from basketry.operators.similar import candidates, similar_sets
 from tests.compare import assert_same_rows
 
 
@@ -27,6 +27,14 @@ def test_similar_sets_match_comparing_all_pairs(spark, threshold):
     assert_same_rows([tuple(r) for r in similar_sets(table, threshold, "id").collect()], wanted)
 
 
+def test_sets_that_only_share_common_items_are_no_candidates(spark):
+    rng = random.Random(3)
+    sets = [sorted(rng.sample(range(400), 60)) for _ in range(200)]
+    sets.append([*sets[0][:50], 1000, 1001])
+    table = spark.createDataFrame([(i, s, len(s)) for i, s in enumerate(sets)], "key long, items array<int>, size int")
+    assert [tuple(r) for r in candidates(table, 0.5).collect()] == [(200, 0)]
+
+
 @pytest.mark.parametrize("days", [1, 7, 30])
 def test_follow_ups_match_comparing_all_purchases(spark, days):
     rng = random.Random(days)
