@@ -1,10 +1,15 @@
-"""What is bought within some days of something else, by a range join on time buckets."""
+"""What is bought within some days of something else, by a window over each customer's days."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.session import saved_table
+
+# Tasks hold about so many purchases at once, however many there are in all.
+TASK_ROWS = 500_000
+
 
 def followed_within(
     purchases: DataFrame, days: int, who: str, order: str, date: str, item: str = "item"
@@ -18,27 +23,30 @@ def followed_within(
     and ``followed`` (those followed by ``later_item``).  Rows with a null in
     any of the columns add nothing.
 
-    Time is cut into buckets of ``days``, so what follows a day lies in its
-    own bucket or the next.  A customer's rows for one bucket are at most one per
-    day and item, which bounds what any key brings together.
+    A customer's purchases are first counted by day and item, so that what the
+    window brings together grows with the calendar, not with the orders.
     """
     if days < 1:
         raise ValueError("days must be positive")
     day = F.unix_date(F.col(date).cast("date"))
     known = purchases.select(F.col(who).alias("who"), F.col(order).alias("order"), day.alias("day"), F.col(item).alias("item"))
-    orders = known.na.drop().distinct()
-    by_day = orders.groupBy("who", "day", "item").agg(F.count(F.lit(1)).alias("orders"))
-    bucket = F.floor(F.col("day") / days)
-    later = by_day.select("who", F.col("day").alias("later_day"), F.col("item").alias("later_item"), bucket.alias("bucket"))
-    starts = by_day.select("who", "day").distinct().select("who", "day", F.explode(F.array(bucket, bucket + 1)).alias("bucket"))
-    next_items = (
-        starts.join(later, ["who", "bucket"])
-        .where((F.col("later_day") - F.col("day")).between(1, days))
-        .select("who", "day", "later_item")
-        .distinct()
+    known = saved_table(known.na.drop(), "purchases")
+    tasks = max(known.sparkSession.sparkContext.defaultParallelism, known.count() // TASK_ROWS + 1)
+    orders = known.repartition(tasks, "who", "order").distinct()
+    by_item = orders.repartition(tasks, "who", "day", "item").groupBy("who", "day", "item").agg(F.count(F.lit(1)).alias("orders"))
+    by_day = by_item.repartition(tasks, "who").groupBy("who", "day").agg(F.collect_list(F.struct("item", "orders")).alias("bought"))
+    next_days = Window.partitionBy("who").orderBy("day").rangeBetween(1, days)
+    later = F.array_distinct(F.flatten(F.collect_list("bought.item").over(next_days)))
+    # A null among the later items stands for the purchase itself.
+    counted = (
+        by_day.select("bought", F.array_append(later, F.lit(None)).alias("later"))
+        .select("later", F.explode("bought").alias("bought"))
+        .select("bought.item", "bought.orders", F.explode("later").alias("later_item"))
+        .groupBy("item", "later_item").agg(F.sum("orders").alias("followed"))
     )
-    followed = (
-        by_day.join(next_items, ["who", "day"]).groupBy("item", "later_item").agg(F.sum("orders").alias("followed"))
+    own = F.max(F.when(F.col("later_item").isNull(), F.col("followed"))).over(Window.partitionBy("item"))
+    return (
+        counted.withColumn("purchases", own)
+        .where(F.col("later_item").isNotNull())
+        .select("item", "later_item", "purchases", "followed")
     )
-    totals = by_day.groupBy("item").agg(F.sum("orders").alias("purchases"))
-    return followed.join(totals, "item").select("item", "later_item", "purchases", "followed")

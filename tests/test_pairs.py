@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from basketry.operators import followups
 from basketry.operators.followups import followed_within
 from basketry.operators.similar import candidates, similar_sets
 from tests.compare import assert_same_rows
@@ -54,3 +55,12 @@ def test_follow_ups_match_comparing_all_purchases(spark, days):
                 wanted.append((item, later, len(purchases), followed))
     found = followed_within(table, days, "who", "o", "day", "brand").collect()
     assert_same_rows([tuple(r) for r in found], wanted)
+
+
+def test_follow_ups_use_more_tasks_for_more_purchases(spark, monkeypatch):
+    monkeypatch.setattr(followups, "TASK_ROWS", 10)
+    rows = [(n, n % 50, dt.date(2026, 1, 1) + dt.timedelta(days=n // 50), "a") for n in range(1000)]
+    table = spark.createDataFrame(rows, "o int, who int, day date, brand string")
+    found = followed_within(table, 30, "who", "o", "day", "brand")
+    assert [tuple(r) for r in found.collect()] == [("a", "a", 1000, 950)]
+    assert found._jdf.queryExecution().toString().count(", 101), REPARTITION_BY_NUM") >= 3
