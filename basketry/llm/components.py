@@ -4,7 +4,9 @@ Alternates the large-star and small-star steps: every node links its larger
 neighbours, then its smaller ones, to the smallest node it knows.  Each round
 shortens all paths, so the number of rounds grows with the logarithm of the
 longest path.  The edges are written to the shared folder after each round;
-nothing of the graph is collected.
+nothing of the graph is collected.  The joins ask for a merge: Spark would
+broadcast a side of up to ten megabytes of files, which take many times that in
+its driver's memory.
 """
 
 from __future__ import annotations
@@ -48,11 +50,11 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of its neighbourhood."""
     both = links.select(F.col("u").alias("n"), F.col("v").alias("w")).union(links.select("v", "u"))
     least = both.groupBy("n").agg(F.least("n", F.min("w")).alias("m"))
-    return both.where("w > n").join(least, "n").select(F.col("w").alias("u"), F.col("m").alias("v"))
+    return both.where("w > n").hint("merge").join(least, "n").select(F.col("w").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("u").agg(F.min("v").alias("m"))
-    moved = links.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = links.hint("merge").join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(least.select("u", F.col("m").alias("v"))).distinct()

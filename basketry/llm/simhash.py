@@ -201,12 +201,13 @@ def near_duplicates(
     marked = saved_table(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     nodes = saved_table(marked.groupBy("fp").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
     linked = connected_components(close_pairs(nodes, max_bits, groups), "a", "b")
-    grouped = nodes.join(linked.withColumnRenamed("node", "fp"), "fp", "left").select(
+    # As the fingerprints grow with the documents, no join may broadcast them through Spark's driver.
+    grouped = nodes.hint("merge").join(linked.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "first_id", F.coalesce("component", "fp").alias("component")
     )
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(least, "component").select("fp", "component_id")
-    return marked.join(named, "fp").select(
+    named = grouped.hint("merge").join(least, "component").select("fp", "component_id")
+    return marked.hint("merge").join(named, "fp").select(
         F.col("id").alias("doc_id"),
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         "component_id",

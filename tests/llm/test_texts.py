@@ -11,7 +11,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, decontaminate, licenses, quality, simhash, toxicity
+from basketry.llm import bpe, components, decontaminate, licenses, quality, simhash, toxicity
 from basketry.llm.labelled import labelled_texts
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -102,6 +102,14 @@ def test_cell_rows_are_not_broadcast(spark):
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_no_table_that_grows_with_the_documents_is_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"some words of text number {i % 7}") for i in range(20)], "doc_id long, text string")
+    links = spark.createDataFrame([(2, 1), (3, 2), (4, 3)], "u long, v long")
+    for table in (simhash.near_duplicates(docs), components._large_star(links), components._small_star(links)):
+        assert table.count()
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_models_rank_held_out_rows(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
