@@ -21,7 +21,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.session import CHECKPOINT_EVERY, cut_lineage, materialize, maybe_broadcast, saved_table
+from basketry.session import BROADCAST_ROW_LIMIT, CHECKPOINT_EVERY, cut_lineage, materialize, saved_table
 
 # A score is settled once a further step would change it by less than this share.
 SETTLED = 1e-5
@@ -29,33 +29,52 @@ SETTLED = 1e-5
 EXACT = "decimal(28,20)"
 
 
-def walk_scores(baskets: DataFrame, basket_id: str, targets: Sequence, restart: float = 0.15) -> DataFrame:
+def walk_scores(
+    baskets: DataFrame, basket_id: str, targets: Sequence, restart: float = 0.15, broadcast_limit: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """``item, scores``: the share of steps that walks from each item spend on each of ``targets``.
 
-    Items from which no walk reaches a target have the score 0 for it.
+    Items from which no walk reaches a target have the score 0 for it.  Baskets
+    stay in their partitions: the values of the items that most baskets hold, as
+    many as ``broadcast_limit`` allows, come to them in a broadcast, and only
+    those of rarer items are shuffled.
     """
-    held = saved_table(baskets.select(basket_id, F.explode("items").alias("item")), "walk-items")
+    listed = baskets.select(basket_id, F.explode("items").alias("item")).groupBy(basket_id).agg(F.collect_list("item").alias("items"))
+    listed = saved_table(listed.select(F.monotonically_increasing_id().alias("basket"), "items"), "walk-baskets")
+    held, _ = materialize(listed.repartition("basket"))
+    each_item = held.select("basket", F.explode("items").alias("item"))
     names = [f"x{i}" for i in range(len(targets))]
     start = {x: F.when(F.col("item") == F.lit(t), restart).otherwise(0.0) for x, t in zip(names, targets)}
-    columns = lambda make: [make(x).alias(x) for x in names]
 
     # The first round's values, and before them zeros.
     middle, half_range = (1 + restart) / 2, (1 - restart) / 2
-    first = held.select("item").distinct().select(
-        "item", *((start[x] / middle).alias(x) for x in names), *(F.lit(0.0).alias(f"before_{x}") for x in names)
-    )
-    now, n_items = materialize(first)
+    now, _ = materialize(each_item.groupBy("item").agg(F.count(F.lit(1)).alias("n")).select(
+        "item", "n", *((start[x] / middle).alias(x) for x in names), *(F.lit(0.0).alias(f"before_{x}") for x in names)
+    ))
+    common, all_common = _common_from(now, broadcast_limit // len(names))
+    is_common = F.col("n") >= common
+    if not all_common:
+        rare = saved_table(each_item.join(now.where(~is_common).select("item"), "item"), "walk-rare-items")
     radius = (half_range / middle) ** 2
     weight = 1 / (1 - radius / 2)
     for number in count(1):
-        x_now = maybe_broadcast(now.select("item", *names), n_items * len(names))
-        per_basket = held.join(x_now, "item").groupBy(basket_id).agg(F.collect_list("item").alias("items"), *columns(F.avg))
-        moved = per_basket.select(F.explode("items").alias("item"), *names).groupBy("item").agg(
-            *(F.avg(x).alias(f"moved_{x}") for x in names)
+        sent = F.broadcast(now.where(is_common).select("item", *names))
+        per_basket = each_item.join(sent, "item", "left").groupBy("basket").agg(
+            F.collect_list("item").alias("items"), *(F.coalesce(F.sum(x), F.lit(0.0)).alias(x) for x in names)
         )
-        change = {x: start[x] + (1 - restart) * F.col(f"moved_{x}") - F.col(x) for x in names}
+        if not all_common:
+            added = rare.join(now.where(~is_common).select("item", *names), "item").groupBy("basket").agg(
+                *(F.sum(x).alias(f"rare_{x}") for x in names)
+            )
+            per_basket = per_basket.join(added, "basket", "left").select(
+                "items", *((F.col(x) + F.coalesce(f"rare_{x}", F.lit(0.0))).alias(x) for x in names)
+            )
+        moved = per_basket.select(F.explode("items").alias("item"), *((F.col(x) / F.size("items")).alias(x) for x in names))
+        moved = moved.groupBy("item").agg(*(F.sum(x).alias(f"moved_{x}") for x in names))
+        change = {x: start[x] + (1 - restart) * F.col(f"moved_{x}") / F.col("n") - F.col(x) for x in names}
         following = now.join(moved, "item").select(
             "item",
+            "n",
             *((F.col(f"before_{x}") + weight * (change[x] / middle + F.col(x) - F.col(f"before_{x}"))).alias(x) for x in names),
             *(F.col(x).alias(f"before_{x}") for x in names),
             F.greatest(F.lit(False), *(F.abs(change[x]) > SETTLED * F.col(x) for x in names)).alias("unsettled"),
@@ -70,9 +89,23 @@ def walk_scores(baskets: DataFrame, basket_id: str, targets: Sequence, restart:
         weight = 1 / (1 - radius * weight / 4)
     result = saved_table(now.select("item", F.array(*names).alias("scores")), "walk-scores")
     now.unpersist()
+    held.unpersist()
     return result
 
 
+def _common_from(items: DataFrame, limit: int) -> tuple[int, bool]:
+    """The least ``n`` that at most ``limit`` items reach, and whether all items do."""
+    # One row for each different count, so their number grows with the root of the input at most.
+    counts = items.groupBy("n").agg(F.count(F.lit(1)).alias("items")).orderBy(F.desc("n")).collect()
+    least = counts[0]["n"] + 1 if counts else 0
+    for n, n_items in counts:
+        limit -= n_items
+        if limit < 0:
+            return least, False
+        least = n
+    return least, True
+
+
 def walk_suggestions(baskets: DataFrame, basket_id: str, popular: Sequence, scores: DataFrame) -> DataFrame:
     """Hide each popular item of each basket and suggest the best-scored popular item the rest lacks.
 

@@ -65,6 +65,11 @@ def test_walks_match_the_solved_equations(spark):
     for item in items:
         assert found[item] == pytest.approx([share[at[item], at[p]] for p in popular], rel=1e-3)
     assert found["lone"] == [0, 0, 0]
+    # Room to broadcast five items only, and none at all.
+    for limit in (15, 0):
+        few = {r["item"]: r["scores"] for r in walk_scores(table, "id", popular, broadcast_limit=limit).collect()}
+        assert set(few) == set(items)
+        assert all(few[item] == pytest.approx(found[item], rel=1e-6) for item in items)
 
     test = [["p0", "p1", "p5"], ["p5", "p0", "p1", "new"], ["p0", "p1", "p2"], ["p2"], ["p2", "new"], ["p1", "lone"], ["c3", "p0"], ["new"]]
     rows = walk_suggestions(spark.createDataFrame(list(enumerate(test)), "id long, items array<string>"), "id", popular, scores).collect()
