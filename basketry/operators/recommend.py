@@ -26,7 +26,7 @@ Plan:
    lacks is that antecedent's candidate.  A hash-aggregated ``min`` of the
    rank per user picks the winner with partial aggregation, a small
    broadcast maps the rank back to its consequent, and a left join keeps
-   every user.
+   every user.  Users who hold the same rule items are matched as one.
 """
 
 from __future__ import annotations
@@ -167,20 +167,27 @@ class RuleIndex:
         )
 
     def best_of_held(self, held: DataFrame, user_id: str) -> DataFrame:
-        """``user_id, item``: the winning consequent per user with at least one applicable rule."""
+        """``user_id, item``: the winning consequent per user with at least one applicable rule.
+
+        Users with the same items share their winner, so rules are matched once
+        per distinct set.
+        """
+        sets = cut_lineage(held.select("_held").distinct().select(F.monotonically_increasing_id().alias("_set"), "_held"))
         ranked = maybe_broadcast(self.ranked, self.n_rules, self.broadcast_limit)
         first_allowed = F.try_element_at(
             F.filter("_ranked", lambda r: ~F.array_contains(F.col("_held"), r["consequent"])), F.lit(1)
         )
-        best = self.matched(
-            held,
-            user_id,
+        winners = self.matched(
+            sets,
+            "_set",
             lambda found: found.join(ranked, found.prefix == ranked.antecedent)
-            .select(user_id, first_allowed["pref"].alias("pref"))
+            .select("_set", first_allowed["pref"].alias("pref"))
             .where(F.col("pref").isNotNull())
-            .groupBy(user_id)
+            .groupBy("_set")
             .agg(F.min("pref").alias("pref")),
         )
+        served = sets.join(winners, "_set").select("_held", "pref")
+        best = held.join(served, "_held").groupBy(user_id).agg(F.min("pref").alias("pref"))
         names = maybe_broadcast(self.preferences.select("pref", "consequent"), self.n_rules, self.broadcast_limit)
         return best.join(names, "pref").select(user_id, F.col("consequent").alias("item"))
 
@@ -188,7 +195,7 @@ class RuleIndex:
         """``user_id, item`` for every user; ``item`` NULL when no rule applies."""
         if self.n_rules == 0:
             return users.select(user_id, F.lit(None).cast(self.item_type).alias("item"))
-        best = self.best_of_held(self.held(users, user_id, items), user_id)
+        best = self.best_of_held(cut_lineage(self.held(users, user_id, items)), user_id)
         return users.select(user_id).join(best, user_id, "left")
 
 

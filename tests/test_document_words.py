@@ -32,3 +32,23 @@ def test_document_word_baskets_follow_the_word_rule(spark):
 
     got = {r["doc_id"]: list(r["items"]) for r in document_word_baskets(docs).collect()}
     assert got == {1: ["au", "caf", "l", "lait", "t"]}
+
+
+def test_rules_are_matched_once_per_distinct_set(spark, monkeypatch):
+    from basketry.operators.recommend import RuleIndex
+
+    matched, n_rows = RuleIndex.matched, []
+
+    def counted(self, held, *rest):
+        n_rows.append(held.count())
+        return matched(self, held, *rest)
+
+    monkeypatch.setattr(RuleIndex, "matched", counted)
+    rules = spark.createDataFrame([(["a"], "b", 0.9), (["a", "b"], "c", 0.8)], "antecedent array<string>, consequent string, confidence double")
+    users = [(i, [["a", "x"], ["a", "b", str(i)], ["x"]][i % 3]) for i in range(30)]
+    # An id that repeats gets the best of its rows, on each of them; so does a null id, which then matches no row.
+    users += [(40, ["a", "b"]), (40, ["a"]), (None, ["a"])]
+    got = RuleIndex(rules).recommend(spark.createDataFrame(users, "id long, items array<string>"), "id").collect()
+    expected = [(i, "bc"[i % 3] if i % 3 < 2 else None) for i in range(30)] + [(40, "b"), (40, "b"), (None, None)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
+    assert n_rows == [2]
